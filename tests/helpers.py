@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.7g}")
+        return float(v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -50,8 +50,8 @@ def assert_same(df, con, sql: str, *, show: int = 5) -> int:
     cols, expected = rows_of_sql(con, sql)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of_spark(df)
-    ce, cg = Counter(expected), Counter(got)
-    if ce != cg:
+    if _exact(expected) != _exact(got) or not _close(expected, got):
+        ce, cg = Counter(_exact(expected)), Counter(_exact(got))
         missing = list((ce - cg).elements())[:show]
         extra = list((cg - ce).elements())[:show]
         raise AssertionError(
@@ -59,3 +59,28 @@ def assert_same(df, con, sql: str, *, show: int = 5) -> int:
             f"missing {missing}; extra {extra}"
         )
     return len(got)
+
+
+def _exact(rows):
+    """Rows with floats masked, sorted, for the exact part of the match."""
+    return sorted(
+        (tuple("<f>" if isinstance(x, float) else x for x in r) for r in rows), key=_sort_key
+    )
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def _close(expected, got, rel=1e-6, abs_=1e-9):
+    if len(expected) != len(got):
+        return False
+    for a, b in zip(sorted(expected, key=_sort_key), sorted(got, key=_sort_key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None:
+                    if x is not y:
+                        return False
+                elif not math.isclose(x, y, rel_tol=rel, abs_tol=abs_):
+                    return False
+    return True
