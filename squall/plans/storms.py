@@ -13,6 +13,7 @@ when the date and time form a valid fix time.  The per-fix readings are:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +84,16 @@ def build_storm_track(obs: DataFrame) -> DataFrame:
     return g.select(*TRACK_KEY, *[F.col(f"_v.{c}").alias(c) for c in TRACK_COLUMNS if c not in TRACK_KEY])
 
 
+def _stored_track(spark: SparkSession, path: str) -> DataFrame | None:
+    """The track table at ``path``, or None before the first merge."""
+    try:
+        return read_table(spark, path).select(*TRACK_COLUMNS)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def merge_into_track(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
     """Upsert observations into the track table at ``path`` and return it.
 
@@ -93,14 +104,8 @@ def merge_into_track(spark: SparkSession, updates: DataFrame, path: str) -> Data
     """
     ensure_checkpoint_dir(spark)
     fresh = updates.select(*TRACK_COLUMNS)
-    try:
-        stored = read_table(spark, path).select(*TRACK_COLUMNS)
-        stored.schema  # noqa: B018 - forces the path lookup
-        combined = stored.unionByName(fresh)
-    except Exception as err:  # first merge: no table yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        combined = fresh
+    stored = _stored_track(spark, path)
+    combined = fresh if stored is None else stored.unionByName(fresh)
     merged = build_storm_track(combined).checkpoint(eager=True)
     write_table(merged, path)
     return read_table(spark, path, schema=merged.schema)

@@ -108,13 +108,13 @@ def build_state_ref(states: DataFrame) -> DataFrame:
     return dense_key(df, "state_id", ["state_name"]).select(*STATE_REF_COLUMNS)
 
 
-def parse_name_lines(lines: DataFrame) -> DataFrame:
+def parse_name_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Split each raw line on commas into the five typed fields.
 
     A missing field is NULL and fields past the fifth are ignored.  Fields
     lose U+0020 padding only; the name is lower-cased without Unicode
     normalisation; year and count keep the integer part of a number.
-    ``file_name`` is kept.
+    The ``keep`` columns are carried along.
     """
     parts = F.split(F.col("value"), ",")
 
@@ -122,7 +122,7 @@ def parse_name_lines(lines: DataFrame) -> DataFrame:
         return strip_spaces(F.get(parts, i))
 
     return lines.select(
-        "file_name",
+        *keep,
         whole_number(part(2)).alias("birth_year"),
         whole_number(part(4)).alias("popularity"),
         part(0).alias("birth_state_code"),
