@@ -24,8 +24,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing U+0020 spaces; other whitespace stays."""
-    return F.trim(_col(c), F.lit(" "))
+    """Remove leading and trailing U+0020 spaces; other whitespace (tabs,
+    no-break spaces) stays.  Spark's ``trim`` strips exactly U+0020."""
+    return F.trim(_col(c))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -37,8 +38,8 @@ def blank_to_null(c: Column | str) -> Column:
 def whole_number(c: Column | str) -> Column:
     """Integer part of a number written as sign, digits and an optional
     fraction; NULL for any other text or for values outside ``int``."""
-    part = F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1)
-    return F.when(part != "", part).try_cast("int")
+    # No match extracts '', which try_cast turns into NULL.
+    return F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1).try_cast("int")
 
 
 def digits_number(c: Column | str) -> Column:

@@ -1,0 +1,29 @@
+"""Physical layout helpers."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large input arrives in many splits and is returned unchanged, so
+    filters and projections stay fused with the scan.  A small or
+    unsplittable one (a single Parquet row group, one gzip file) would leave
+    the first and most expensive stage -- parsing and map-side aggregation
+    -- on a few tasks; it is hash-spread over every core instead.
+
+    The rows read are counted as an observed metric (``df.observe``) above
+    the spreading exchange.  Besides reporting the input size, the metric
+    keeps later filters above the exchange, so they run on every core
+    rather than in the one scan task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    spread = df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return spread.observe(f"rows_read_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))

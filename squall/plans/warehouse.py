@@ -116,12 +116,14 @@ def parse_name_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name",)) -
     normalisation; year and count keep the integer part of a number.
     The ``keep`` columns are carried along.
     """
-    parts = F.split(F.col("value"), ",")
+    # Split once in its own projection; Catalyst keeps it separate because
+    # its result is used five times.
+    fields = lines.select(*keep, F.split(F.col("value"), ",").alias("_fields"))
 
     def part(i: int):
-        return strip_spaces(F.get(parts, i))
+        return strip_spaces(F.get(F.col("_fields"), i))
 
-    return lines.select(
+    return fields.select(
         *keep,
         whole_number(part(2)).alias("birth_year"),
         whole_number(part(4)).alias("popularity"),

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squall.operators.layout import spread_narrow_input
+
 # Field names of the delivered state list, a JSON array of objects.
 STATE_JSON_SCHEMA = T.StructType(
     [
@@ -81,16 +83,19 @@ def read_name_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A Parquet table is read as is.  Otherwise ``path`` is a folder of
     delivered files, and every file ending in ``.txt`` in any letter case is
-    read as text, one row per line.
+    read as text, one row per line.  The name lines are the largest input,
+    so a scan narrower than the cluster is spread over every core.
     """
     if _is_parquet(path):
-        return spark.read.parquet(path).select("file_name", "value")
-    return (
-        spark.read.option("pathGlobFilter", NAME_FILE_GLOB)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
+        lines = spark.read.parquet(path).select("file_name", "value")
+    else:
+        lines = (
+            spark.read.option("pathGlobFilter", NAME_FILE_GLOB)
+            .option("recursiveFileLookup", True)
+            .text(path)
+            .select(F.col("_metadata.file_name").alias("file_name"), "value")
+        )
+    return spread_narrow_input(lines)
 
 
 def read_storm_obs(spark: SparkSession, path: str) -> DataFrame:
