@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "storm_lifecycle": storms.storm_lifecycle,
     "storms_crossing_new_year": storms.storms_crossing_new_year,
     "wind_pressure_fit": storms.wind_pressure_fit,
+    "storm_energy_by_basin_year": storms.storm_energy_by_basin_year,
     # Birth-name analytics.
     "name_births_by_year": names.name_births_by_year,
     "name_rank_by_year": names.name_rank_by_year,

@@ -350,6 +350,31 @@ def build_wind_pressure_fit(fixes: DataFrame) -> DataFrame:
     )
 
 
+# Storm types counted in accumulated cyclone energy: tropical storm,
+# hurricane, subtropical storm.
+ENERGY_TYPES = ["TS", "HU", "SS"]
+
+
+def build_storm_energy_by_basin_year(fixes: DataFrame, min_wind: int = 35) -> DataFrame:
+    """Accumulated cyclone energy per basin and season.
+
+    Each synoptic fix (00, 06, 12 or 18 h exactly) of a tropical or
+    subtropical storm or hurricane with a readable wind of at least
+    ``min_wind`` knots adds wind squared times 1e-4.  Also counts the storms
+    and fixes that contributed.
+    """
+    t = F.col("fix_time")
+    synoptic = (F.minute(t) == 0) & (F.hour(t) % 6 == 0)
+    counted = fixes.where(
+        synoptic & F.col("storm_type").isin(*ENERGY_TYPES) & (F.col("wind") >= min_wind)
+    )
+    return counted.groupBy(basin("storm_id").alias("basin"), season("storm_id").alias("season")).agg(
+        F.countDistinct("storm_id").alias("storms"),
+        F.count(F.lit(1)).alias("fixes"),
+        (F.sum(F.col("wind").cast("long") * F.col("wind")) * 1e-4).alias("ace"),
+    )
+
+
 def build_storm_wind_category(named: DataFrame, scale: DataFrame) -> DataFrame:
     """Each named-storm row with its supplied category and the category its
     wind gives on the wind scale (hurricane rows only)."""
@@ -493,6 +518,10 @@ def wind_pressure_fit(spark: SparkSession, folder: str) -> DataFrame:
     return build_wind_pressure_fit(fixes_of(spark, folder))
 
 
+def storm_energy_by_basin_year(spark: SparkSession, folder: str) -> DataFrame:
+    return build_storm_energy_by_basin_year(fixes_of(spark, folder))
+
+
 def storm_wind_category(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_wind_category(build_named_storms(_obs(spark, folder)), wind_scale_ref(spark))
 
@@ -654,6 +683,15 @@ FROM (SELECT substr(storm_id, 1, 2) AS basin, CAST(wind AS DOUBLE) AS wind,
 GROUP BY basin HAVING count(*) >= 2 AND var_pop(wind) > 0
 """
 
+STORM_ENERGY_BY_BASIN_YEAR_SQL = f"""
+SELECT substr(storm_id, 1, 2) AS basin, {_SEASON} AS season, count(DISTINCT storm_id) AS storms,
+       count(*) AS fixes, sum(CAST(wind AS BIGINT) * wind) * 1e-4 AS ace
+FROM ({FIXES_SQL}) f
+WHERE minute(fix_time) = 0 AND hour(fix_time) % 6 = 0 AND storm_type IN ('TS', 'HU', 'SS')
+  AND wind >= 35
+GROUP BY substr(storm_id, 1, 2), {_SEASON}
+"""
+
 STORM_WIND_CATEGORY_SQL = f"""
 SELECT storm_id, storm_name, storm_date, storm_time, storm_type, max_sustained_wind_kt,
        category AS supplied_category,
