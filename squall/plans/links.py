@@ -34,6 +34,14 @@ from squall.plans.warehouse import (
 from squall.sources import read_name_lines, table_path
 
 
+def _births_of_names(births: DataFrame, names: DataFrame) -> DataFrame:
+    """Birth rows whose name is one of ``names`` (storm names: a few hundred
+    to a few thousand).  The names are broadcast after a size check, so the
+    birth lines are cut down before any shuffle."""
+    wanted = names.select(F.col(names.columns[0]).alias("_wanted")).distinct()
+    return join_small(births, wanted, births["birth_name"] == wanted["_wanted"], "left_semi")
+
+
 def build_storm_name_births_around(summary: DataFrame, births: DataFrame) -> DataFrame:
     """National births of each named storm's name in the season before, of
     and after the storm (0 when absent), with the change and ratio from the
@@ -49,9 +57,7 @@ def build_storm_name_births_around(summary: DataFrame, births: DataFrame) -> Dat
     cells = storms.select(
         "storm_id", "storm_name", "season", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_off")
     ).withColumn("_year", F.col("season") + F.col("_off"))
-    national = national_births(births)
-    wanted = storms.select(F.col("storm_name").alias("_name")).distinct()
-    national = join_small(national, wanted, national["birth_name"] == wanted["_name"], "left_semi")
+    national = national_births(_births_of_names(births, storms.select("storm_name")))
     hits = join_small(
         national.select(F.col("birth_name").alias("_bn"), F.col("birth_year").alias("_by"), "births"),
         cells,
@@ -93,7 +99,7 @@ def build_storm_name_births_in_hit_states(
     cells = hit.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_off")).withColumn(
         "_year", F.col("season") + F.col("_off")
     )
-    per_state = births.groupBy(
+    per_state = _births_of_names(births, named.select("storm_name")).groupBy(
         F.col("birth_state_code").alias("_st"), F.col("birth_name").alias("_bn"), F.col("birth_year").alias("_by")
     ).agg(F.sum(F.col("popularity").cast("long")).alias("births"))
     hits = join_small(

@@ -125,16 +125,18 @@ def build_storm_genesis_clusters(fixes: DataFrame, k: int = 6) -> DataFrame:
 def build_name_popularity_forecast(births: DataFrame, window: int = 10) -> DataFrame:
     """Forecast each name's national births for the year after the data.
 
-    The trend is the least-squares line of national births over the last
-    ``window`` years of the data, a missing year counting as zero births,
+    The last year of the data is read first (one value); the trend is the
+    least-squares line of national births over the last ``window`` years, a missing year counting as zero births,
     extended one year and floored at zero.  With zeros filled in, the sums
     over the years are fixed numbers, so the fit needs only each name's sum
     of births and of births times year: one aggregate, no per-year rows.
     """
     national = national_births(births)
-    last = national.agg(F.max("birth_year").alias("last_year"))
-    recent = national.crossJoin(F.broadcast(last)).where(
-        F.col("birth_year") > F.col("last_year") - window
+    last_year = births.agg(F.max("birth_year")).first()[0]
+    if last_year is None:
+        last_year = 0
+    recent = national.where(F.col("birth_year") > last_year - window).withColumn(
+        "last_year", F.lit(last_year)
     )
     # Offsets t = 0 .. window-1 from the first year of the window.
     t = F.col("birth_year") - (F.col("last_year") - window + 1)
