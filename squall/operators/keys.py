@@ -10,8 +10,9 @@ one task.  ``dense_key`` keeps the work spread out:
    so even one value held by a third of all rows is split across tasks.
 2. Tag each sorted row with ``monotonically_increasing_id()``, which encodes
    the partition index in its upper bits and the position within the
-   partition in its lower 33 bits, and pin the result with a reliable
-   ``checkpoint()`` so a lost executor cannot renumber rows.
+   partition in its lower 33 bits, and pin the result as a Parquet table in
+   the shared checkpoint folder, so a lost executor cannot renumber rows.
+   Parquet keeps the pinned copy columnar: counting reads one column.
 3. Count rows per partition (one row per partition), turn the counts into
    running offsets, broadcast them (their size is bounded by the partition
    count) and add each row's offset to its position.
@@ -27,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squall.sources.workspace import ensure_checkpoint_dir
+from squall.sources.workspace import work_dir
 
 _POS = "_squall_pos"
 _TIE = "_squall_tie"
@@ -52,15 +53,16 @@ def dense_key(
     *,
     unique: bool = False,
     num_partitions: int | None = None,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 0 to n-1 in ascending ``order``, NULLs first.
 
     Set ``unique=True`` when no two rows share all order values (for example
-    after grouping on them); this skips the tie-breaking column.  The result
-    is checkpointed, so reuse it rather than recomputing it.
+    after grouping on them); this skips the tie-breaking column.  The sorted
+    rows are pinned under ``stage_dir`` (by default a fresh folder under
+    ``spark.checkpoint.dir``), so the result is cheap to reuse.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = [_order_column(c) for c in order]
     staged = df
     if not unique:
@@ -74,7 +76,9 @@ def dense_key(
     )
     if not unique:
         staged = staged.drop(_TIE)
-    staged = staged.checkpoint(eager=True)
+    pinned = stage_dir or work_dir(spark, f"dense-key-{name}")
+    staged.write.mode("overwrite").parquet(pinned)
+    staged = spark.read.schema(staged.schema).parquet(pinned)
 
     part = F.shiftrightunsigned(F.col(_POS), _POSITION_BITS)
     sizes = staged.groupBy(part.alias(_PART)).count()
