@@ -234,9 +234,9 @@ def build_name_gender_model(births: DataFrame) -> DataFrame:
     gender."""
     rows = _pinned(gender_training_rows(births))
     grams = [NGram(n=n, inputCol="letters", outputCol=f"g{n}") for n in (2, 3, 4)]
-    tfs = [HashingTF(numFeatures=1 << 14, inputCol=f"g{n}", outputCol=f"h{n}") for n in (2, 3, 4)]
+    tfs = [HashingTF(numFeatures=1 << 12, inputCol=f"g{n}", outputCol=f"h{n}") for n in (2, 3, 4)]
     assembler = VectorAssembler(inputCols=["h2", "h3", "h4"], outputCol="features")
-    lr = LogisticRegression(maxIter=30, regParam=0.01, labelCol="label")
+    lr = LogisticRegression(maxIter=20, regParam=0.01, labelCol="label")
     model = Pipeline(stages=[*grams, *tfs, assembler, lr]).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
     p_female = vector_to_array("probability")[1]
