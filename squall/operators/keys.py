@@ -6,8 +6,10 @@ one task.  ``dense_key`` keeps the work spread out:
 
 1. Range-partition the rows on the order (Spark samples the keys to pick
    balanced boundaries) and sort each partition.  When the order is not
-   unique, the row's position in the input scan is added as a last sort key,
-   so even one value held by a third of all rows is split across tasks.
+   unique, a per-row id is added as a last sort key, so even one value held
+   by a third of all rows is split across tasks.  The id should be fixed at
+   the scan (``tiebreak``); if none is given, one is taken where the input
+   is, which is stable when the input is a file scan.
 2. Tag each sorted row with ``monotonically_increasing_id()``, which encodes
    the partition index in its upper bits and the position within the
    partition in its lower 33 bits, and pin the result as a Parquet table in
@@ -52,13 +54,16 @@ def dense_key(
     order: Sequence[Column | str],
     *,
     unique: bool = False,
+    tiebreak: str | None = None,
     num_partitions: int | None = None,
     stage_dir: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 0 to n-1 in ascending ``order``, NULLs first.
 
     Set ``unique=True`` when no two rows share all order values (for example
-    after grouping on them); this skips the tie-breaking column.  The sorted
+    after grouping on them); this skips the tie-breaking column.  Otherwise
+    ``tiebreak`` names a unique per-row id fixed at the input scan (it is
+    dropped from the result).  The sorted
     rows are pinned under ``stage_dir`` (by default a fresh folder under
     ``spark.checkpoint.dir``), so the result is cheap to reuse.
     """
@@ -66,7 +71,10 @@ def dense_key(
     keys = [_order_column(c) for c in order]
     staged = df
     if not unique:
-        staged = staged.withColumn(_TIE, F.monotonically_increasing_id())
+        tie = F.col(tiebreak) if tiebreak else F.monotonically_increasing_id()
+        staged = staged.withColumn(_TIE, tie)
+        if tiebreak:
+            staged = staged.drop(tiebreak)
         keys.append(F.col(_TIE).asc())
     parts = [num_partitions] if num_partitions else []
     staged = (

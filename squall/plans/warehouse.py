@@ -136,8 +136,10 @@ def parse_name_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name",)) -
 def build_baby_names_fact(lines: DataFrame) -> DataFrame:
     """One typed row per raw line (empty, short and repeated lines too),
     keyed 0..n-1 by year, name, count, state and gender, NULLs first."""
-    parsed = parse_name_lines(lines).drop("file_name")
-    return dense_key(parsed, "baby_name_id", BABY_NAMES_ORDER).select(*BABY_NAMES_COLUMNS)
+    parsed = parse_name_lines(lines, keep=("line_id",))
+    return dense_key(parsed, "baby_name_id", BABY_NAMES_ORDER, tiebreak="line_id").select(
+        *BABY_NAMES_COLUMNS
+    )
 
 
 def clean_storm_obs(obs: DataFrame) -> DataFrame:

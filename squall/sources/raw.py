@@ -6,7 +6,7 @@ Parquet table with the same text columns.  The readers accept both and
 return one shape per input:
 
 * states:     ``state, abbrev, code``                      (all text)
-* name lines: ``file_name, value``                         (one row per line)
+* name lines: ``file_name, value, line_id``                (one row per line)
 * storm obs:  the storm text columns plus ``received_at``  (a timestamp)
 
 Nothing is cleaned here; the jobs decide what is valid.
@@ -79,11 +79,13 @@ def read_states(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_name_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Birth-name lines with the name of the file that delivered them.
+    """Birth-name lines: ``file_name, value, line_id``.
 
     A Parquet table is read as is.  Otherwise ``path`` is a folder of
     delivered files, and every file ending in ``.txt`` in any letter case is
-    read as text, one row per line.  The name lines are the largest input,
+    read as text, one row per line.  ``line_id`` is unique per line and fixed
+    by the line's file and position, so exact repeats of a line can be told
+    apart the same way on every run.  The name lines are the largest input,
     so a scan narrower than the cluster is spread over every core.
     """
     if _is_parquet(path):
@@ -95,6 +97,9 @@ def read_name_lines(spark: SparkSession, path: str) -> DataFrame:
             .text(path)
             .select(F.col("_metadata.file_name").alias("file_name"), "value")
         )
+    # Taken at the scan, before any shuffle: a split is always read in the
+    # same order, so a recomputed task gives every line the same id.
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     return spread_narrow_input(lines)
 
 

@@ -46,3 +46,15 @@ def test_unique_order_skips_tiebreak(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "a int")
     assert dense_key(df, "k", ["a"]).count() == 0
+
+
+def test_given_tiebreak_splits_copies(spark):
+    # A third of the rows are exact copies; the id column tells them apart.
+    rows = [(7, "same", i) for i in range(400)] + [(i % 5, f"r{i}", 400 + i) for i in range(800)]
+    df = spark.createDataFrame(rows, "a int, b string, rid long").repartition(6)
+    got = dense_key(df, "k", ["a", "b"], tiebreak="rid", num_partitions=8)
+    assert "rid" not in got.columns
+    assert as_set(got, ["k", "a", "b"]) == as_set(brute(df, ["a", "b"]), ["k", "a", "b"])
+    # The copies are spread over more than one range partition.
+    per_part = got.where("b = 'same'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_part) > 1
