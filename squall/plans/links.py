@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from squall.functions import season
 from squall.operators import join_small
-from squall.plans import sqltext as S
 from squall.plans.names import VALID_BIRTHS_SQL, births_of, national_births
 from squall.plans.storms import (
     FIXES_SQL,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.operators import linear_fit, top_n_with_ties
-from squall.plans import sqltext as S
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
 from squall.sources import read_name_lines, table_path
 

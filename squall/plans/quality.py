@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.functions import blank_to_null, fix_time, strip_spaces, wind_knots
+from squall.functions import blank_to_null, strip_spaces, wind_knots
 from squall.operators import join_small
 from squall.plans import sqltext as S
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines

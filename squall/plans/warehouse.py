@@ -22,7 +22,6 @@ from squall.functions import (
     basin,
     blank_to_null,
     cyclone_number,
-    field,
     strip_spaces,
     whole_number,
 )
