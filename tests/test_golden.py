@@ -158,3 +158,21 @@ def test_band_join_agrees_with_supplied(spark, warehouse):
     banded = build_storm_wind_category(named, wind_scale_ref(spark))
     assert banded.count() == 7
     assert banded.where(~F.col("supplied_category").eqNullSafe(F.col("computed_category"))).count() == 0
+
+
+def test_build_as_csv(spark, raw_files, warehouse):
+    _, parquet_counts = warehouse
+    out = os.path.join(raw_files, "out_csv")
+    report = build_warehouse(
+        spark,
+        os.path.join(raw_files, "states.json"),
+        os.path.join(raw_files, "names"),
+        os.path.join(raw_files, "storms.csv"),
+        out,
+        fmt="csv",
+    )
+    assert {r.table_name: r.row_count for r in report.collect()} == parquet_counts
+    folder = os.path.join(out, "state_ref")
+    parts = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv")]
+    with open(max(parts, key=os.path.getsize)) as f:
+        assert f.readline().strip() == "state_code,state_name,state_id"
