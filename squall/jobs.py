@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "storms_crossing_new_year": storms.storms_crossing_new_year,
     "wind_pressure_fit": storms.wind_pressure_fit,
     "storm_energy_by_basin_year": storms.storm_energy_by_basin_year,
+    "storm_energy_by_storm": storms.storm_energy_by_storm,
     # Birth-name analytics.
     "name_births_by_year": names.name_births_by_year,
     "name_rank_by_year": names.name_rank_by_year,

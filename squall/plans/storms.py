@@ -363,11 +363,7 @@ def build_storm_energy_by_basin_year(fixes: DataFrame, min_wind: int = 35) -> Da
     ``min_wind`` knots adds wind squared times 1e-4.  Also counts the storms
     and fixes that contributed.
     """
-    t = F.col("fix_time")
-    synoptic = (F.minute(t) == 0) & (F.hour(t) % 6 == 0)
-    counted = fixes.where(
-        synoptic & F.col("storm_type").isin(*ENERGY_TYPES) & (F.col("wind") >= min_wind)
-    )
+    counted = _energy_fixes(fixes, min_wind)
     return counted.groupBy(basin("storm_id").alias("basin"), season("storm_id").alias("season")).agg(
         F.countDistinct("storm_id").alias("storms"),
         F.count(F.lit(1)).alias("fixes"),
@@ -375,6 +371,31 @@ def build_storm_energy_by_basin_year(fixes: DataFrame, min_wind: int = 35) -> Da
     )
 
 
+def _energy_fixes(fixes: DataFrame, min_wind: int) -> DataFrame:
+    t = F.col("fix_time")
+    synoptic = (F.minute(t) == 0) & (F.hour(t) % 6 == 0)
+    return fixes.where(synoptic & F.col("storm_type").isin(*ENERGY_TYPES) & (F.col("wind") >= min_wind))
+
+
+def build_storm_energy_by_storm(fixes: DataFrame, min_wind: int = 35) -> DataFrame:
+    """Accumulated cyclone energy of each storm with any counted fix, and
+    its share of its basin's season total.  The share is a window over the
+    storms of one basin and season, a group of a few dozen rows."""
+    per_storm = _energy_fixes(fixes, min_wind).groupBy("storm_id").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        (F.sum(F.col("wind").cast("long") * F.col("wind")) * 1e-4).alias("ace"),
+    )
+    season_of = Window.partitionBy(basin("storm_id"), season("storm_id"))
+    return per_storm.select(
+        "storm_id",
+        basin("storm_id").alias("basin"),
+        season("storm_id").alias("season"),
+        "fixes",
+        "ace",
+        (F.col("ace") / F.sum("ace").over(season_of)).alias("season_share"),
+    )
+
+
 def build_storm_wind_category(named: DataFrame, scale: DataFrame) -> DataFrame:
     """Each named-storm row with its supplied category and the category its
     wind gives on the wind scale (hurricane rows only)."""
@@ -522,6 +543,10 @@ def storm_energy_by_basin_year(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_energy_by_basin_year(fixes_of(spark, folder))
 
 
+def storm_energy_by_storm(spark: SparkSession, folder: str) -> DataFrame:
+    return build_storm_energy_by_storm(fixes_of(spark, folder))
+
+
 def storm_wind_category(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_wind_category(build_named_storms(_obs(spark, folder)), wind_scale_ref(spark))
 
@@ -692,6 +717,16 @@ WHERE minute(fix_time) = 0 AND hour(fix_time) % 6 = 0 AND storm_type IN ('TS', '
 GROUP BY substr(storm_id, 1, 2), {_SEASON}
 """
 
+STORM_ENERGY_BY_STORM_SQL = f"""
+SELECT storm_id, substr(storm_id, 1, 2) AS basin, {_SEASON} AS season, fixes, ace,
+       ace / sum(ace) OVER (PARTITION BY substr(storm_id, 1, 2), {_SEASON}) AS season_share
+FROM (SELECT storm_id, count(*) AS fixes, sum(CAST(wind AS BIGINT) * wind) * 1e-4 AS ace
+      FROM ({FIXES_SQL}) f
+      WHERE minute(fix_time) = 0 AND hour(fix_time) % 6 = 0 AND storm_type IN ('TS', 'HU', 'SS')
+        AND wind >= 35
+      GROUP BY storm_id) t
+"""
+
 STORM_WIND_CATEGORY_SQL = f"""
 SELECT storm_id, storm_name, storm_date, storm_time, storm_type, max_sustained_wind_kt,
        category AS supplied_category,

@@ -43,6 +43,7 @@ JOBS = {
     "storms_crossing_new_year": (storms.storms_crossing_new_year, storms.STORMS_CROSSING_NEW_YEAR_SQL),
     "wind_pressure_fit": (storms.wind_pressure_fit, storms.WIND_PRESSURE_FIT_SQL),
     "storm_energy_by_basin_year": (storms.storm_energy_by_basin_year, storms.STORM_ENERGY_BY_BASIN_YEAR_SQL),
+    "storm_energy_by_storm": (storms.storm_energy_by_storm, storms.STORM_ENERGY_BY_STORM_SQL),
     "late_arrival_report": (storms.late_arrival_report, storms.LATE_ARRIVAL_REPORT_SQL),
     "name_births_by_year": (names.name_births_by_year, names.NAME_BIRTHS_BY_YEAR_SQL),
     "name_rank_by_year": (names.name_rank_by_year, names.NAME_RANK_BY_YEAR_SQL),
