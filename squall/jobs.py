@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "storm_summary": storms.storm_summary,
     "storm_track_length": storms.storm_track_length,
     "rapid_intensification": storms.rapid_intensification,
+    "storm_intensity_changes": storms.storm_intensity_changes,
     "storm_counts_by_basin_year": storms.storm_counts_by_basin_year,
     "state_storm_exposure": storms.state_storm_exposure,
     "storm_landfalls": storms.storm_landfalls,

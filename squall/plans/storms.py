@@ -225,6 +225,37 @@ def build_rapid_intensification(fixes: DataFrame, gain: int = 30, hours: int = 2
     ).where(F.col("gain") >= gain)
 
 
+def build_storm_intensity_changes(fixes: DataFrame, hours: int = 24) -> DataFrame:
+    """Each fix with a readable wind: the wind of the same storm's fix
+    exactly ``hours`` earlier (an equi-join on storm and time), the change,
+    and the hours since the storm's latest landfall fix at or before it (a
+    running window over the storm's fixes, so no fix-to-landfall pairs are
+    formed).  Use it to see storms weaken over land."""
+    w = Window.partitionBy("storm_id").orderBy("fix_time").rowsBetween(Window.unboundedPreceding, 0)
+    landfall = F.when(F.col("rec_identifier") == "L", F.col("fix_time"))
+    tracked = fixes.select(
+        "storm_id", "fix_time", "wind", F.last(landfall, ignorenulls=True).over(w).alias("_landfall")
+    )
+    winds = tracked.where(F.col("wind").isNotNull())
+    earlier = fixes.where(F.col("wind").isNotNull()).select(
+        F.col("storm_id").alias("_sid"),
+        (F.col("fix_time") + F.expr(f"INTERVAL {hours} HOURS")).alias("_at"),
+        F.col("wind").alias("wind_before"),
+    )
+    j = winds.join(
+        earlier, (winds["storm_id"] == earlier["_sid"]) & (winds["fix_time"] == earlier["_at"]), "left"
+    )
+    since = (F.unix_micros("fix_time") - F.unix_micros("_landfall")) / 3.6e9
+    return j.select(
+        "storm_id",
+        "fix_time",
+        "wind",
+        F.col("wind_before").alias("wind_24h_before"),
+        (F.col("wind") - F.col("wind_before")).alias("change_24h"),
+        since.alias("hours_since_landfall"),
+    )
+
+
 def build_storm_counts_by_basin_year(summary: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per basin and season: storms, named storms, hurricanes (a 'HU' fix
     with wind of 64 kt or more) and major hurricanes (category 3+)."""
@@ -502,6 +533,10 @@ def rapid_intensification(spark: SparkSession, folder: str) -> DataFrame:
     return build_rapid_intensification(fixes_of(spark, folder))
 
 
+def storm_intensity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return build_storm_intensity_changes(fixes_of(spark, folder))
+
+
 def storm_counts_by_basin_year(spark: SparkSession, folder: str) -> DataFrame:
     fixes = fixes_of(spark, folder)
     return build_storm_counts_by_basin_year(build_storm_summary(fixes), fixes)
@@ -636,6 +671,20 @@ FROM w a JOIN w b ON a.storm_id = b.storm_id AND b.fix_time = a.fix_time + INTER
 WHERE b.wind - a.wind >= 30
 """
 
+STORM_INTENSITY_CHANGES_SQL = f"""
+WITH f AS ({FIXES_SQL}),
+t AS (SELECT storm_id, fix_time, wind,
+             last_value(CASE WHEN rec_identifier = 'L' THEN fix_time END IGNORE NULLS)
+               OVER (PARTITION BY storm_id ORDER BY fix_time
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS landfall
+      FROM f)
+SELECT t.storm_id, t.fix_time, t.wind, b.wind AS wind_24h_before, t.wind - b.wind AS change_24h,
+       (epoch_us(t.fix_time) - epoch_us(t.landfall)) / 3.6e9 AS hours_since_landfall
+FROM t LEFT JOIN (SELECT storm_id, fix_time, wind FROM f WHERE wind IS NOT NULL) b
+  ON b.storm_id = t.storm_id AND b.fix_time = t.fix_time - INTERVAL 24 HOURS
+WHERE t.wind IS NOT NULL
+"""
+
 _SEASON = "TRY_CAST(substr(storm_id, 5, 4) AS INTEGER)"
 
 STORM_COUNTS_BY_BASIN_YEAR_SQL = f"""

@@ -34,6 +34,7 @@ JOBS = {
     "storm_summary": (storms.storm_summary, storms.STORM_SUMMARY_SQL),
     "storm_track_length": (storms.storm_track_length, storms.STORM_TRACK_LENGTH_SQL),
     "rapid_intensification": (storms.rapid_intensification, storms.RAPID_INTENSIFICATION_SQL),
+    "storm_intensity_changes": (storms.storm_intensity_changes, storms.STORM_INTENSITY_CHANGES_SQL),
     "storm_counts_by_basin_year": (storms.storm_counts_by_basin_year, storms.STORM_COUNTS_BY_BASIN_YEAR_SQL),
     "state_storm_exposure": (storms.state_storm_exposure, storms.STATE_STORM_EXPOSURE_SQL),
     "storm_landfalls": (storms.storm_landfalls, storms.STORM_LANDFALLS_SQL),
