@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "state_storm_exposure": storms.state_storm_exposure,
     "storm_landfalls": storms.storm_landfalls,
     "storm_name_reuse": storms.storm_name_reuse,
+    "storm_name_retirement": storms.storm_name_retirement,
     "storm_track_gaps": storms.storm_track_gaps,
     "storm_lifecycle": storms.storm_lifecycle,
     "storms_crossing_new_year": storms.storms_crossing_new_year,
@@ -70,6 +71,7 @@ JOBS: dict[str, Job] = {
     "name_first_seen_by_state": names.name_first_seen_by_state,
     "distinct_names_by_state_year": names.distinct_names_by_state_year,
     "name_trend_slope": names.name_trend_slope,
+    "name_state_spread": names.name_state_spread,
     # Storms and names together.
     "storm_name_births_around": links.storm_name_births_around,
     "storm_name_births_in_hit_states": links.storm_name_births_in_hit_states,

@@ -196,6 +196,30 @@ def build_name_trend_slope(births: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def build_name_state_spread(births: DataFrame) -> DataFrame:
+    """Per name and year (genders combined): in how many states it was
+    given, its national births, the state with the most births (ties: the
+    smallest code) and that state's share of the births."""
+    per_state = births.groupBy("birth_name", "birth_year", "birth_state_code").agg(
+        _sum_births().alias("births")
+    )
+    g = per_state.groupBy("birth_name", "birth_year").agg(
+        F.count(F.lit(1)).alias("states"),
+        F.sum("births").alias("births"),
+        F.min_by(
+            F.struct("birth_state_code", "births"), F.struct(-F.col("births"), F.col("birth_state_code"))
+        ).alias("_top"),
+    )
+    return g.select(
+        "birth_name",
+        "birth_year",
+        "states",
+        "births",
+        F.col("_top.birth_state_code").alias("top_state"),
+        F.when(F.col("births") != 0, F.col("_top.births") / F.col("births")).alias("top_state_share"),
+    )
+
+
 # Jobs over a folder of landed inputs.
 
 
@@ -239,6 +263,10 @@ def distinct_names_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
     return build_distinct_names_by_state_year(births_of(spark, folder))
 
 
+def name_state_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return build_name_state_spread(births_of(spark, folder))
+
+
 def name_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
     return build_name_trend_slope(births_of(spark, folder))
 
@@ -358,3 +386,12 @@ FROM (SELECT birth_name, birth_year, CAST(sum(popularity) AS DOUBLE) AS births
 GROUP BY birth_name
 HAVING count(*) >= 3
 """
+
+NAME_STATE_SPREAD_SQL = f"""
+SELECT birth_name, birth_year, count(*) AS states, CAST(sum(births) AS BIGINT) AS births,
+       arg_min(birth_state_code, (-births, birth_state_code)) AS top_state,
+       CASE WHEN sum(births) <> 0 THEN max(births) / sum(births) END AS top_state_share
+FROM (SELECT birth_name, birth_year, birth_state_code, sum(popularity) AS births
+      FROM ({VALID_BIRTHS_SQL}) v GROUP BY birth_name, birth_year, birth_state_code) t
+GROUP BY birth_name, birth_year
+"""

@@ -316,6 +316,36 @@ def build_storm_name_reuse(summary: DataFrame) -> DataFrame:
     return g.where(F.col("storms") >= 2)
 
 
+def build_storm_name_retirement(fixes: DataFrame, summary: DataFrame, min_category: int = 3) -> DataFrame:
+    """Storms with a landfall fix of at least ``min_category``, and how many
+    storms of later seasons carried the same name; a name with none looks
+    retired.  Later uses are a range window over the storms of one name
+    ordered by season, so storms are never paired with each other."""
+    landfalls = (
+        fixes.where(F.col("rec_identifier") == "L")
+        .groupBy("storm_id")
+        .agg(F.max("band").alias("landfall_category"))
+    )
+    named = summary.where(F.col("storm_name").isNotNull()).select(
+        "storm_id", "storm_name", season("storm_id").alias("season")
+    )
+    later = (
+        Window.partitionBy("storm_name")
+        .orderBy("season")
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    counted = named.select("*", F.count(F.lit(1)).over(later).alias("later_storms"))
+    strong = counted.join(landfalls, "storm_id").where(F.col("landfall_category") >= min_category)
+    return strong.select(
+        "storm_name",
+        "storm_id",
+        "season",
+        "landfall_category",
+        "later_storms",
+        (F.col("later_storms") == 0).alias("retired"),
+    )
+
+
 def build_storm_track_gaps(fixes: DataFrame, max_hours: float = 6.0) -> DataFrame:
     """Consecutive fixes of a storm more than ``max_hours`` apart."""
     w = Window.partitionBy("storm_id").orderBy("fix_time")
@@ -557,6 +587,11 @@ def storm_name_reuse(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_name_reuse(storm_summary(spark, folder))
 
 
+def storm_name_retirement(spark: SparkSession, folder: str) -> DataFrame:
+    fixes = fixes_of(spark, folder)
+    return build_storm_name_retirement(fixes, build_storm_summary(fixes))
+
+
 def storm_track_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_track_gaps(fixes_of(spark, folder))
 
@@ -720,6 +755,20 @@ FROM ({STORM_SUMMARY_SQL}) s WHERE storm_name IS NOT NULL
 GROUP BY storm_name HAVING count(DISTINCT storm_id) >= 2
 """
 
+STORM_NAME_RETIREMENT_SQL = f"""
+WITH f AS ({FIXES_SQL}), s AS ({STORM_SUMMARY_SQL}),
+l AS (SELECT storm_id, max(band) AS landfall_category FROM f WHERE rec_identifier = 'L'
+      GROUP BY storm_id),
+n AS (SELECT storm_id, storm_name, {_SEASON} AS season FROM s WHERE storm_name IS NOT NULL)
+SELECT n.storm_name, n.storm_id, n.season, l.landfall_category,
+       (SELECT count(*) FROM n m WHERE m.storm_name = n.storm_name AND m.season > n.season)
+         AS later_storms,
+       (SELECT count(*) FROM n m WHERE m.storm_name = n.storm_name AND m.season > n.season) = 0
+         AS retired
+FROM n JOIN l ON l.storm_id = n.storm_id
+WHERE l.landfall_category >= 3
+"""
+
 STORM_TRACK_GAPS_SQL = f"""
 SELECT storm_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3.6e9 AS gap_hours
 FROM (SELECT storm_id, fix_time AS gap_start,

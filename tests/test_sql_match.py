@@ -39,6 +39,7 @@ JOBS = {
     "state_storm_exposure": (storms.state_storm_exposure, storms.STATE_STORM_EXPOSURE_SQL),
     "storm_landfalls": (storms.storm_landfalls, storms.STORM_LANDFALLS_SQL),
     "storm_name_reuse": (storms.storm_name_reuse, storms.STORM_NAME_REUSE_SQL),
+    "storm_name_retirement": (storms.storm_name_retirement, storms.STORM_NAME_RETIREMENT_SQL),
     "storm_track_gaps": (storms.storm_track_gaps, storms.STORM_TRACK_GAPS_SQL),
     "storm_lifecycle": (storms.storm_lifecycle, storms.STORM_LIFECYCLE_SQL),
     "storms_crossing_new_year": (storms.storms_crossing_new_year, storms.STORMS_CROSSING_NEW_YEAR_SQL),
@@ -57,6 +58,7 @@ JOBS = {
     "name_first_seen_by_state": (names.name_first_seen_by_state, names.NAME_FIRST_SEEN_BY_STATE_SQL),
     "distinct_names_by_state_year": (names.distinct_names_by_state_year, names.DISTINCT_NAMES_BY_STATE_YEAR_SQL),
     "name_trend_slope": (names.name_trend_slope, names.NAME_TREND_SLOPE_SQL),
+    "name_state_spread": (names.name_state_spread, names.NAME_STATE_SPREAD_SQL),
     "storm_name_births_around": (links.storm_name_births_around, links.STORM_NAME_BIRTHS_AROUND_SQL),
     "storm_name_births_in_hit_states": (
         links.storm_name_births_in_hit_states,
