@@ -8,6 +8,8 @@ parsed lines directly and skip the global numbering.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,14 @@ from squall.sources import read_name_lines, table_path
 
 
 def valid_births(parsed: DataFrame) -> DataFrame:
-    """Parsed lines with a year, a non-empty name and a count."""
+    """Parsed lines with a year, a non-empty name and a count.
+
+    The parsed lines are counted as an observed metric before the filter.
+    Besides reporting how many lines were parsed, the observation keeps
+    Catalyst from inlining the parse into the filter below it, which would
+    split and match every line twice.
+    """
+    parsed = parsed.observe(f"parsed_lines_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("lines"))
     return parsed.where(
         F.col("birth_year").isNotNull()
         & F.col("popularity").isNotNull()
