@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "storm_counts_by_basin_year": storms.storm_counts_by_basin_year,
     "state_storm_exposure": storms.state_storm_exposure,
     "storm_landfalls": storms.storm_landfalls,
+    "storm_landfall_decay": storms.storm_landfall_decay,
     "storm_name_reuse": storms.storm_name_reuse,
     "storm_name_retirement": storms.storm_name_retirement,
     "storm_track_gaps": storms.storm_track_gaps,

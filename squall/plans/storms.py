@@ -256,6 +256,45 @@ def build_storm_intensity_changes(fixes: DataFrame, hours: int = 24) -> DataFram
     )
 
 
+# Hours after a landfall fix at which the wind is looked up.
+DECAY_HOURS = [6, 12, 24]
+
+
+def build_storm_landfall_decay(fixes: DataFrame) -> DataFrame:
+    """Per landfall fix, the storm's readable wind at the fixes 6, 12 and 24
+    hours later (NULL when there is no such fix) and the mean decay in
+    knots per hour over the first day.  Each landfall is expanded to its
+    three lookup times and equi-joined on storm and time."""
+    landfalls = fixes.where(F.col("rec_identifier") == "L").select(
+        "storm_id", "fix_time", F.col("storm_state_code").alias("state_code"), "wind"
+    )
+    asks = landfalls.select(
+        F.col("storm_id").alias("_sid"),
+        F.col("fix_time").alias("_landfall"),
+        F.explode(F.array(*[F.lit(h) for h in DECAY_HOURS])).alias("_h"),
+    ).withColumn("_at", F.col("_landfall") + F.make_interval(hours=F.col("_h")))
+    winds = fixes.where(F.col("wind").isNotNull()).select(
+        F.col("storm_id").alias("_wsid"), F.col("fix_time").alias("_wt"), F.col("wind").alias("_w")
+    )
+    found = asks.join(winds, (asks["_sid"] == winds["_wsid"]) & (asks["_at"] == winds["_wt"]))
+    later = found.groupBy("_sid", "_landfall").agg(
+        *[F.max(F.when(F.col("_h") == h, F.col("_w"))).alias(f"wind_{h}h") for h in DECAY_HOURS]
+    )
+    j = landfalls.join(
+        later,
+        (landfalls["storm_id"] == later["_sid"]) & (landfalls["fix_time"] == later["_landfall"]),
+        "left",
+    )
+    return j.select(
+        "storm_id",
+        "fix_time",
+        "state_code",
+        "wind",
+        *[f"wind_{h}h" for h in DECAY_HOURS],
+        ((F.col("wind") - F.col("wind_24h")) / 24.0).alias("decay_kt_per_hour"),
+    )
+
+
 def build_storm_counts_by_basin_year(summary: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per basin and season: storms, named storms, hurricanes (a 'HU' fix
     with wind of 64 kt or more) and major hurricanes (category 3+)."""
@@ -567,6 +606,10 @@ def storm_intensity_changes(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_intensity_changes(fixes_of(spark, folder))
 
 
+def storm_landfall_decay(spark: SparkSession, folder: str) -> DataFrame:
+    return build_storm_landfall_decay(fixes_of(spark, folder))
+
+
 def storm_counts_by_basin_year(spark: SparkSession, folder: str) -> DataFrame:
     fixes = fixes_of(spark, folder)
     return build_storm_counts_by_basin_year(build_storm_summary(fixes), fixes)
@@ -720,6 +763,19 @@ FROM t LEFT JOIN (SELECT storm_id, fix_time, wind FROM f WHERE wind IS NOT NULL)
 WHERE t.wind IS NOT NULL
 """
 
+STORM_LANDFALL_DECAY_SQL = f"""
+WITH f AS ({FIXES_SQL}),
+w AS (SELECT storm_id, fix_time, wind FROM f WHERE wind IS NOT NULL)
+SELECT l.storm_id, l.fix_time, l.storm_state_code AS state_code, l.wind,
+       w6.wind AS wind_6h, w12.wind AS wind_12h, w24.wind AS wind_24h,
+       (l.wind - w24.wind) / 24.0 AS decay_kt_per_hour
+FROM f l
+LEFT JOIN w w6 ON w6.storm_id = l.storm_id AND w6.fix_time = l.fix_time + INTERVAL 6 HOURS
+LEFT JOIN w w12 ON w12.storm_id = l.storm_id AND w12.fix_time = l.fix_time + INTERVAL 12 HOURS
+LEFT JOIN w w24 ON w24.storm_id = l.storm_id AND w24.fix_time = l.fix_time + INTERVAL 24 HOURS
+WHERE l.rec_identifier = 'L'
+"""
+
 _SEASON = "TRY_CAST(substr(storm_id, 5, 4) AS INTEGER)"
 
 STORM_COUNTS_BY_BASIN_YEAR_SQL = f"""

@@ -38,6 +38,7 @@ JOBS = {
     "storm_counts_by_basin_year": (storms.storm_counts_by_basin_year, storms.STORM_COUNTS_BY_BASIN_YEAR_SQL),
     "state_storm_exposure": (storms.state_storm_exposure, storms.STATE_STORM_EXPOSURE_SQL),
     "storm_landfalls": (storms.storm_landfalls, storms.STORM_LANDFALLS_SQL),
+    "storm_landfall_decay": (storms.storm_landfall_decay, storms.STORM_LANDFALL_DECAY_SQL),
     "storm_name_reuse": (storms.storm_name_reuse, storms.STORM_NAME_REUSE_SQL),
     "storm_name_retirement": (storms.storm_name_retirement, storms.STORM_NAME_RETIREMENT_SQL),
     "storm_track_gaps": (storms.storm_track_gaps, storms.STORM_TRACK_GAPS_SQL),
