@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "storm_name_births_around": links.storm_name_births_around,
     "storm_name_births_in_hit_states": links.storm_name_births_in_hit_states,
     "storm_births_same_state_year": links.storm_births_same_state_year,
+    "name_first_year_after_storm": links.name_first_year_after_storm,
     "storm_names_without_births": links.storm_names_without_births,
     "storm_name_birth_totals": links.storm_name_birth_totals,
     # Approximate aggregates.

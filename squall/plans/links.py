@@ -118,6 +118,44 @@ def build_storm_name_births_in_hit_states(
     )
 
 
+def _hit_states(fixes: DataFrame, summary: DataFrame) -> DataFrame:
+    """(storm, name, state, season) for every state a named storm's fix was over."""
+    named = summary.where(F.col("storm_name").isNotNull()).select("storm_id", "storm_name")
+    return (
+        fixes.where(F.col("storm_state_code").isNotNull())
+        .select("storm_id", F.col("storm_state_code").alias("state_code"))
+        .distinct()
+        .join(named, "storm_id")
+        .select("storm_id", "storm_name", "state_code", season("storm_id").alias("season"))
+    )
+
+
+def build_name_first_year_after_storm(fixes: DataFrame, summary: DataFrame, births: DataFrame) -> DataFrame:
+    """Names first given in a state in the season right after a storm of
+    that name passed over the state, with the births of that first year.
+    Birth lines are cut to storm names before the first-year aggregate."""
+    hits = _hit_states(fixes, summary)
+    per_year = _births_of_names(births, hits.select("storm_name")).groupBy(
+        "birth_state_code", "birth_name", "birth_year"
+    ).agg(F.sum(F.col("popularity").cast("long")).alias("births"))
+    first = per_year.groupBy("birth_state_code", "birth_name").agg(
+        F.min_by(F.struct("birth_year", "births"), "birth_year").alias("_first")
+    ).select(
+        "birth_state_code",
+        "birth_name",
+        F.col("_first.birth_year").alias("first_year"),
+        F.col("_first.births").alias("births"),
+    )
+    cond = (
+        (first["birth_state_code"] == hits["state_code"])
+        & (first["birth_name"] == hits["storm_name"])
+        & (first["first_year"] == hits["season"] + 1)
+    )
+    return join_small(first, hits, cond).select(
+        "storm_id", "storm_name", "state_code", "season", "first_year", "births"
+    )
+
+
 def build_storm_births_same_state_year(metadata: DataFrame, baby_names: DataFrame) -> DataFrame:
     """Storm metadata rows paired with birth rows of the same name, state
     and year (all non-NULL and exact)."""
@@ -192,6 +230,11 @@ def storm_name_births_in_hit_states(spark: SparkSession, folder: str) -> DataFra
     return build_storm_name_births_in_hit_states(fixes, build_storm_summary(fixes), births_of(spark, folder))
 
 
+def name_first_year_after_storm(spark: SparkSession, folder: str) -> DataFrame:
+    fixes = fixes_of(spark, folder)
+    return build_name_first_year_after_storm(fixes, build_storm_summary(fixes), births_of(spark, folder))
+
+
 def storm_births_same_state_year(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_births_same_state_year(storm_metadata_fact(spark, folder), baby_names_fact(spark, folder))
 
@@ -282,3 +325,21 @@ JOIN (SELECT storm_name, CAST(sum(popularity) AS BIGINT) AS births
       GROUP BY storm_name) d ON d.storm_name = p.storm_name
 GROUP BY p.storm_name
 """
+
+NAME_FIRST_YEAR_AFTER_STORM_SQL = f"""
+WITH s AS ({STORM_SUMMARY_SQL}),
+h AS (SELECT DISTINCT f.storm_id, s.storm_name, f.storm_state_code AS state_code,
+             TRY_CAST(substr(f.storm_id, 5, 4) AS INTEGER) AS season
+      FROM ({FIXES_SQL}) f JOIN s ON s.storm_id = f.storm_id
+      WHERE s.storm_name IS NOT NULL AND f.storm_state_code IS NOT NULL),
+y AS (SELECT birth_state_code, birth_name, birth_year, sum(popularity) AS births
+      FROM ({VALID_BIRTHS_SQL}) v GROUP BY birth_state_code, birth_name, birth_year),
+fy AS (SELECT birth_state_code, birth_name, min(birth_year) AS first_year FROM y
+       GROUP BY birth_state_code, birth_name)
+SELECT h.storm_id, h.storm_name, h.state_code, h.season, fy.first_year,
+       CAST(y.births AS BIGINT) AS births
+FROM h JOIN fy ON fy.birth_state_code = h.state_code AND fy.birth_name = h.storm_name
+              AND fy.first_year = h.season + 1
+JOIN y ON y.birth_state_code = fy.birth_state_code AND y.birth_name = fy.birth_name
+      AND y.birth_year = fy.first_year
+"""

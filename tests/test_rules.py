@@ -140,3 +140,22 @@ def test_command_line(tmp_path):
     )
     assert ran.returncode == 0, ran.stderr[-2000:]
     assert any(name.endswith(".parquet") for name in os.listdir(out))
+
+
+def test_name_first_year_after_storm(spark):
+    from squall.plans.links import build_name_first_year_after_storm
+
+    # Made-up storm over state AA in 2004, and births around it.
+    fixes = spark.createDataFrame([("AL012004", "AA"), ("AL012004", None)], "storm_id string, storm_state_code string")
+    summary = spark.createDataFrame([("AL012004", "zelda")], "storm_id string, storm_name string")
+    births = spark.createDataFrame(
+        [
+            ("AA", "zelda", 2005, 10),
+            ("AA", "zelda", 2006, 5),
+            ("BB", "zelda", 2004, 7),  # not a state the storm passed over
+            ("AA", "otto", 2005, 3),  # no storm of that name
+        ],
+        "birth_state_code string, birth_name string, birth_year int, popularity int",
+    )
+    got = [tuple(r) for r in build_name_first_year_after_storm(fixes, summary, births).collect()]
+    assert got == [("AL012004", "zelda", "AA", 2004, 2005, 10)]

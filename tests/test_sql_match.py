@@ -66,6 +66,7 @@ JOBS = {
         links.STORM_NAME_BIRTHS_IN_HIT_STATES_SQL,
     ),
     "storm_births_same_state_year": (links.storm_births_same_state_year, links.STORM_BIRTHS_SAME_STATE_YEAR_SQL),
+    "name_first_year_after_storm": (links.name_first_year_after_storm, links.NAME_FIRST_YEAR_AFTER_STORM_SQL),
     "storm_names_without_births": (links.storm_names_without_births, links.STORM_NAMES_WITHOUT_BIRTHS_SQL),
     "storm_name_birth_totals": (links.storm_name_birth_totals, links.STORM_NAME_BIRTH_TOTALS_SQL),
     "stream_storm_peak_wind": (state.stream_storm_peak_wind, state.STREAM_STORM_PEAK_WIND_SQL),
