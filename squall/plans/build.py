@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.operators import wind_scale_ref
+from squall.plans import warehouse as W
 from squall.plans.warehouse import (
     BABY_NAMES_COLUMNS,
     build_baby_names_fact,
@@ -148,20 +149,13 @@ def baby_names_year_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _baby_names_fact_sql() -> str:
-    from squall.plans.warehouse import BABY_NAMES_FACT_SQL
-
-    return BABY_NAMES_FACT_SQL
-
-
 def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t"
 
 
-def _warehouse_build_sql() -> str:
-    from squall.plans import warehouse as W
-
-    parts = [
+# Row counts of the eight tables in plain SQL (the wind scale has five bands).
+WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    [
         _count_sql("state_ref", W.STATE_REF_SQL),
         _count_sql("baby_names_fact", W.BABY_NAMES_FACT_SQL),
         _count_sql("named_storms", W.NAMED_STORMS_SQL),
@@ -171,11 +165,7 @@ def _warehouse_build_sql() -> str:
         _count_sql("storm_metadata_fact", W.STORM_METADATA_FACT_SQL),
         _count_sql("storm_baby_names_fact", W.STORM_BABY_NAMES_FACT_SQL),
     ]
-    return "\nUNION ALL\n".join(parts)
-
-
-# Row counts of the eight tables in plain SQL (the wind scale has five bands).
-WAREHOUSE_BUILD_SQL = _warehouse_build_sql()
+)
 
 # The year export reads back exactly the birth-name fact.
-BABY_NAMES_YEAR_EXPORT_SQL = _baby_names_fact_sql()
+BABY_NAMES_YEAR_EXPORT_SQL = W.BABY_NAMES_FACT_SQL
