@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions import blank_to_null, strip_spaces, wind_knots
+from squall.functions.storm import DATE_PATTERN, TIME_PATTERN
 from squall.operators import join_small
 from squall.plans import sqltext as S
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
@@ -149,17 +150,25 @@ def check_storm_obs(obs: DataFrame, states: DataFrame) -> DataFrame:
     bad_category: present but not 1-5; unknown_state: present but not a
     state code.  Fields are stripped and empty text is NULL first.
     """
-    c = {k: blank_to_null(k) for k in ["storm_id", "storm_date", "storm_time", "latitude",
-                                         "longitude", "max_sustained_wind_kt", "category",
-                                         "storm_state_code"]}
+    checked = [
+        "storm_id",
+        "storm_date",
+        "storm_time",
+        "latitude",
+        "longitude",
+        "max_sustained_wind_kt",
+        "category",
+        "storm_state_code",
+    ]
+    c = {k: blank_to_null(k) for k in checked}
     staged = _flag_known_codes(obs.select(*STORM_QUARANTINE_COLUMNS), c["storm_state_code"], states)
-    date_ok = c["storm_date"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_timestamp(
+    date_ok = c["storm_date"].rlike(DATE_PATTERN) & F.try_to_timestamp(
         c["storm_date"], F.lit("yyyy-MM-dd")
     ).isNotNull()
     rules = [
         ("bad_id", _fails(c["storm_id"].rlike(r"^[A-Z]{2}[0-9]{6}$"))),
         ("bad_date", _fails(date_ok)),
-        ("bad_time", _fails(c["storm_time"].rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]$"))),
+        ("bad_time", _fails(c["storm_time"].rlike(TIME_PATTERN))),
         ("bad_wind", wind_knots(c["max_sustained_wind_kt"]).isNull()),
         (
             "bad_position",
