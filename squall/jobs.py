@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "category_mismatch_report": storms.category_mismatch_report,
     "storm_summary": storms.storm_summary,
     "storm_track_length": storms.storm_track_length,
+    "storm_speed_by_latitude": storms.storm_speed_by_latitude,
     "rapid_intensification": storms.rapid_intensification,
     "storm_intensity_changes": storms.storm_intensity_changes,
     "storm_counts_by_basin_year": storms.storm_counts_by_basin_year,

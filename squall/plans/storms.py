@@ -202,6 +202,38 @@ def build_storm_track_length(fixes: DataFrame) -> DataFrame:
     )
 
 
+def build_storm_speed_by_latitude(fixes: DataFrame, band_deg: int = 5) -> DataFrame:
+    """Forward speed of storm tracks per basin and latitude band.
+
+    Each pair of consecutive fixes of a storm with readable positions is a
+    leg (a window over the storm's fixes, as in the track length); its band
+    is the ``band_deg``-degree band of the mean of its two latitudes.  Per
+    basin and band: legs, total km, total hours and their ratio.
+    """
+    pos = fixes.select(
+        "storm_id",
+        "fix_time",
+        latitude_degrees("latitude").alias("lat"),
+        longitude_degrees("longitude").alias("lon"),
+    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    w = Window.partitionBy("storm_id").orderBy("fix_time")
+    legs = pos.select(
+        "storm_id",
+        great_circle_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("km"),
+        ((F.unix_micros("fix_time") - F.unix_micros(F.lag("fix_time").over(w))) / 3.6e9).alias("hours"),
+        ((F.col("lat") + F.lag("lat").over(w)) / 2).alias("mid_lat"),
+    ).where(F.col("km").isNotNull())
+    band = (F.floor(F.col("mid_lat") / band_deg) * band_deg).cast("int")
+    g = legs.groupBy(basin("storm_id").alias("basin"), band.alias("lat_band")).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.sum("km").alias("total_km"),
+        F.sum("hours").alias("total_hours"),
+    )
+    return g.select(
+        "*", F.when(F.col("total_hours") > 0, F.col("total_km") / F.col("total_hours")).alias("mean_speed_kmh")
+    )
+
+
 def build_rapid_intensification(fixes: DataFrame, gain: int = 30, hours: int = 24) -> DataFrame:
     """Pairs of fixes of one storm exactly ``hours`` apart whose wind rises
     by at least ``gain`` knots; an equi-join on storm and end time."""
@@ -598,6 +630,10 @@ def storm_track_length(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_track_length(fixes_of(spark, folder))
 
 
+def storm_speed_by_latitude(spark: SparkSession, folder: str) -> DataFrame:
+    return build_storm_speed_by_latitude(fixes_of(spark, folder))
+
+
 def rapid_intensification(spark: SparkSession, folder: str) -> DataFrame:
     return build_rapid_intensification(fixes_of(spark, folder))
 
@@ -741,6 +777,28 @@ SELECT storm_id, count(*) AS positions, coalesce(sum(leg), 0.0) AS length_km,
 FROM legs GROUP BY storm_id HAVING count(*) >= 2
 """
 
+STORM_SPEED_BY_LATITUDE_SQL = f"""
+WITH p AS (
+  SELECT storm_id, fix_time, {_LAT} AS lat, {_LON} AS lon FROM ({FIXES_SQL}) f
+), q AS (
+  SELECT * FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL
+), legs AS (
+  SELECT storm_id,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin(radians(lat - lag(lat) OVER w) / 2), 2)
+           + cos(radians(lag(lat) OVER w)) * cos(radians(lat))
+             * pow(sin(radians(lon - lag(lon) OVER w) / 2), 2)))) AS km,
+         (epoch_us(fix_time) - epoch_us(lag(fix_time) OVER w)) / 3.6e9 AS hours,
+         (lat + lag(lat) OVER w) / 2 AS mid_lat
+  FROM q WINDOW w AS (PARTITION BY storm_id ORDER BY fix_time)
+)
+SELECT substr(storm_id, 1, 2) AS basin, CAST(floor(mid_lat / 5) * 5 AS INTEGER) AS lat_band,
+       count(*) AS legs, sum(km) AS total_km, sum(hours) AS total_hours,
+       CASE WHEN sum(hours) > 0 THEN sum(km) / sum(hours) END AS mean_speed_kmh
+FROM legs WHERE km IS NOT NULL
+GROUP BY substr(storm_id, 1, 2), CAST(floor(mid_lat / 5) * 5 AS INTEGER)
+"""
+
 RAPID_INTENSIFICATION_SQL = f"""
 WITH w AS (SELECT storm_id, fix_time, wind FROM ({FIXES_SQL}) f WHERE wind IS NOT NULL)
 SELECT a.storm_id, a.fix_time AS start_fix, a.wind AS start_wind, b.wind AS end_wind,

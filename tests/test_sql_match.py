@@ -33,6 +33,7 @@ JOBS = {
     "category_mismatch_report": (storms.category_mismatch_report, storms.CATEGORY_MISMATCH_REPORT_SQL),
     "storm_summary": (storms.storm_summary, storms.STORM_SUMMARY_SQL),
     "storm_track_length": (storms.storm_track_length, storms.STORM_TRACK_LENGTH_SQL),
+    "storm_speed_by_latitude": (storms.storm_speed_by_latitude, storms.STORM_SPEED_BY_LATITUDE_SQL),
     "rapid_intensification": (storms.rapid_intensification, storms.RAPID_INTENSIFICATION_SQL),
     "storm_intensity_changes": (storms.storm_intensity_changes, storms.STORM_INTENSITY_CHANGES_SQL),
     "storm_counts_by_basin_year": (storms.storm_counts_by_basin_year, storms.STORM_COUNTS_BY_BASIN_YEAR_SQL),
