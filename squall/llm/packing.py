@@ -16,13 +16,17 @@ group, longer pieces come first, so the short ones fill the gaps.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,48 +35,101 @@ from squall.sources.workspace import ensure_checkpoint_dir
 
 GROUP_PIECES = 60_000
 OPEN_SEQUENCES = 512
-_CACHED_WORDS = 1_000_000
+_CACHED_CHUNKS = 1_000_000
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte:
+    printable ones stand for themselves, the others follow from 256 on."""
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, applied once to each distinct word.
+    """A tokenizer that drops white space, applied once to each distinct chunk
+    between spaces.  The ids of a text are those of its chunks, in order.
 
-    The ids of a text are then those of its words, one after the other."""
+    Chunks are normalised and split into words here, and only the words go to
+    the tokenizer's model, which is several times faster than its own
+    normaliser.  A chunk that may hold a special token goes through the
+    tokenizer itself, as do all chunks of a tokenizer with other steps."""
+
+    _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+    _SPLITTERS = ["Split", "ByteLevel"]
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        steps = json.loads(definition)
+        splitters = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+        plain = [x["type"] for x in (steps["normalizer"] or {}).get("normalizers", [])] == self._NORMALIZERS
+        if plain and [x["type"] for x in splitters] == self._SPLITTERS:
+            self.word_pattern = regex.compile(splitters[0]["pattern"]["Regex"])
+        else:
+            self.word_pattern = None
+        self.special = regex.compile("|".join(regex.escape(x["content"]) for x in steps["added_tokens"]) or "(?!)")
+        self.words: dict[str, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
+        if len(self.words) > _CACHED_CHUNKS:
+            self.words.clear()
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.end = np.zeros(1 << 14, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+    def _word_ids(self, word: str) -> list[int]:
+        if (ids := self.words.get(word)) is None:
+            mapped = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = self.words[word] = [x.id for x in self.tokenizer.model.tokenize(mapped)]
+        return ids
+
+    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        if self.word_pattern is None:
+            return [x.ids for x in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        # A capital sigma has one lower-case form here, wherever it stands.
+        lowered = unicodedata.normalize("NFC", " ".join(chunks)).replace("\u03a3", "\u03c3").lower().split(" ")
+        return [
+            self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            if self.special.search(chunk)
+            else [x for word in self.word_pattern.findall(low) for x in self._word_ids(word)]
+            for chunk, low in zip(chunks, lowered, strict=True)
+        ]
+
+    def _learn(self, chunks: list[str]) -> None:
+        encoded = self._encode_chunks(chunks)
         count, size = len(self.known), np.array([len(x) for x in encoded], np.int64)
         before = int(self.end[count])
-        while count + len(words) + 1 > len(self.end):
+        while count + len(chunks) + 1 > len(self.end):
             self.end = np.concatenate([self.end, np.zeros_like(self.end)])
         while before + size.sum() > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.end[count + 1 : count + 1 + len(words)] = before + np.cumsum(size)
+        self.end[count + 1 : count + 1 + len(chunks)] = before + np.cumsum(size)
         self.ids[before : before + size.sum()] = [x for ids in encoded for x in ids]
-        self.known.update(zip(words, range(count, count + len(words))))
+        self.known.update(zip(chunks, range(count, count + len(chunks))))
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        if len(self.known) > _CACHED_WORDS:
+        chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        if len(self.known) > _CACHED_CHUNKS:
             self._forget()
-        if new := set(words) - self.known.keys():
-            self._learn(sorted(new))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if new := [x for x in set(chunks) if x not in self.known]:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
         return self.ids[ranges(self.end[at], self.end[at + 1] - self.end[at])]
 
 
+@functools.lru_cache(maxsize=2)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so it keeps its words."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -92,7 +149,7 @@ def token_pieces(
     schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)

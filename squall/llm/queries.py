@@ -13,9 +13,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import language, near_duplicates, packing, sharding
+from squall.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    privacy,
+    repeated_bytes,
+    repeated_words,
+    sharding,
+)
 from squall.sources.raw import table_path
 
+# Surrogates depend on this key; a run over real data sets a secret of its own.
+SURROGATE_KEY = os.environ.get("SQUALL_SURROGATE_KEY", "squall")
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
@@ -62,3 +76,47 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited text and to
+    the next document."""
+    return fingerprints.edit_likeness(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for personal data."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return privacy.with_surrogates(docs, SURROGATE_KEY, count_col="n_replaced")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.find_licenses(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items in every document."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return decontamination.contamination(documents(spark, folder), items).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def repeated_byte_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that earlier ones have."""
+    return repeated_bytes.remove_repeated_bytes(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_word_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 13 words that earlier ones have."""
+    return repeated_words.remove_repeated_words(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
