@@ -194,9 +194,26 @@ def sorted_windows(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     return sort(window - size) if size < window else sort(0)
 
 
-def earlier_windows(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, kind: Kind) -> np.ndarray:
-    """For each window of each passage, in order: whether a passage with a
-    smaller owner holds it too.
+def earlier_windows(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, kind: Kind) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of each passage, in order, whether a passage with a
+    smaller owner holds it too; and the number of windows of each passage.
+
+    Only distinct passages are indexed and searched."""
+    text = xxh64(flat, offsets[:-1], offsets[1:], 1)
+    order = np.lexsort((owner, text))
+    new = np.append(True, text[order][1:] != text[order][:-1])[: len(order)]
+    member = np.empty(len(order), np.int64)
+    member[order] = np.cumsum(new) - 1
+    some = order[new]
+    size = np.diff(offsets)[some]
+    least, windows = smallest_owners(flat[ranges(offsets[:-1][some], size)], np.append(0, np.cumsum(size)), owner[some], kind)
+    begin = np.cumsum(windows) - windows
+    count = windows[member]
+    return least[ranges(begin[member], count)] < np.repeat(owner, count), count
+
+
+def smallest_owners(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, kind: Kind) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest owner of each window of each passage, and their numbers.
 
     Passages are laid end to end in the order of their owners and indexed.
     All of them are then streamed through the index from right to left at
@@ -212,10 +229,11 @@ def earlier_windows(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, ki
     rows, new = sorted_windows(text, kind.window)
     index = kind.index(text, rows)
     opens = np.flatnonzero(new)
+    group_of, closes = (np.cumsum(new) - 1).astype(np.int32), np.append(opens[1:], len(text))
     least = owner[order][np.searchsorted(begin, rows[opens], side="right") - 1]
 
     windows = np.maximum(length - kind.window + 1, 0)
-    result = np.zeros(int(windows.sum()), bool)
+    result = np.zeros(int(windows.sum()), np.int64)
     place = np.cumsum(windows) - windows
     by_length = np.argsort(-length, kind="stable")
     low, high = np.zeros(len(length), np.int64), np.full(len(length), len(text))
@@ -228,11 +246,10 @@ def earlier_windows(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, ki
         low[some] = index.step(symbol, low[some])
         high[some] = index.step(symbol, high[some])
         if done + 1 >= kind.window:
-            group = np.searchsorted(opens, low[some], side="right") - 1
-            low[some] = opens[group]
-            high[some] = np.append(opens, len(text))[group + 1]
-            result[place[some] + length[some] - done - 1] = least[group] < owner[some]
-    return result
+            group = group_of[low[some]]
+            low[some], high[some] = opens[group], closes[group]
+            result[place[some] + length[some] - done - 1] = least[group]
+    return result, windows
 
 
 def mark_repeats(
@@ -309,12 +326,12 @@ def mark_repeats(
         return pa.table([pa.array(x, t) for x, t in zip(rows.values(), kinds)], names=list(rows))
 
     def match(table: pa.Table) -> pa.Table:
-        size, per_block = (x.view("<i8") for x in map(np.ascontiguousarray, (column_bytes(table.column("sizes"))[0], column_bytes(table.column("sizes"))[1])))
+        size, per_block = column_bytes(table.column("sizes"))
+        size = np.ascontiguousarray(size).view("<i8")
         owner = np.ascontiguousarray(column_bytes(table.column("owners"))[0]).view("<i8")
         flat, offsets = column_bytes(table.column("texts"))[0], np.append(0, np.cumsum(size))
-        found = earlier_windows(flat, offsets, owner, kind)
-        units = np.diff(kind.symbols(flat, offsets)[1]) - kind.window + 1
-        ends = np.append(0, np.cumsum(units))[per_block // 8]
+        found, windows = earlier_windows(flat, offsets, owner, kind)
+        ends = np.append(0, np.cumsum(windows))[per_block // 8]
         bits = [np.packbits(found[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
         none = pa.array([b""] * len(bits), pa.binary())
         return pa.table({"block": table.column("block"), "shard": table.column("shard"), "data": pa.array(bits, pa.binary()), "common": none})
@@ -325,7 +342,7 @@ def mark_repeats(
 
     reply = "block bigint, shard bigint, data binary, common binary"
     reported = own.applyInArrow(report, "bucket bigint, block bigint, anchors binary, counts binary")
-    shared = reported.groupBy("bucket").applyInArrow(compare, reply).checkpoint()
+    shared = reported.groupBy("bucket").applyInArrow(compare, reply)
     passages = own.cogroup(shared.groupBy("block")).applyInArrow(
         send, "shard bigint, block bigint, sizes binary, owners binary, texts binary"
     )
