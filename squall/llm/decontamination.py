@@ -60,7 +60,7 @@ def contamination(
     words, those inside an occurring window, and the items with such windows
     in string order.
 
-    Rows that share id and text get equal results, one each.  A null text has
+    Rows that share id and text give one result.  A null text has
     no words.  The windows are broadcast up to ``BROADCAST_WINDOWS``; beyond,
     words are joined with them by a shuffle and carry only their neighbours."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -81,25 +81,26 @@ def contamination(
         .checkpoint()
     )
 
+    # A last, empty word leads every text to a window of its own, so one pass
+    # also returns the texts without a match.
+    end = docs.sparkSession.createDataFrame([([""], [], "", 0)], rarest.schema)
+    ended = rows.withColumn("words", F.array_append("words", F.lit("")))
     around, shift = F.col("words"), F.lit(0)
     if not small:
         around = F.slice("words", F.greatest(F.col("pos") - window + 2, F.lit(1)), 2 * window - 1)
         shift = F.greatest(F.col("pos") - window + 1, F.lit(0))
-    placed = rows.select("id", "text_hash", "words", F.posexplode("words").alias("pos", "word"))
-    placed = placed.select("id", "text_hash", "pos", "word", F.size("words").alias("n_words"), around.alias("around"))
+    placed = ended.select("id", "text_hash", "words", F.posexplode("words").alias("pos", "word"))
+    placed = placed.select("id", "text_hash", "pos", "word", F.size("words").alias("size"), around.alias("around"))
     start, length = F.col("pos") - F.col("ahead"), F.size("window_words")
+    place = F.when(F.col("word") != "", F.struct(start.alias("start"), (start + length).alias("end")))
     found = (
-        placed.join(side(rarest), F.col("word") == F.col("prefix"))
-        .where((start >= 0) & (start + length <= F.col("n_words")))
+        placed.join(side(rarest.union(end)), F.col("word") == F.col("prefix"))
+        .where((start >= 0) & (start + length <= F.col("size")))
         .where(F.slice("around", F.greatest(start - shift, F.lit(0)) + 1, length) == F.col("window_words"))
-        .select("id", "text_hash", F.struct(start.alias("start"), (start + length).alias("end")).alias("range"), "items")
-    )
-    per_text = found.groupBy("id", "text_hash").agg(
-        F.array_sort(F.collect_set("range")).alias("ranges"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        .select("id", "text_hash", "size", place.alias("range"), "items")
     )
     covered = F.aggregate(
-        "ranges",
+        F.array_sort("ranges"),
         F.struct(F.lit(0).alias("hit"), F.lit(0).alias("upto")),
         lambda a, r: F.struct(
             (a["hit"] + F.greatest(r["end"] - F.greatest(r["start"], a["upto"]), F.lit(0))).alias("hit"),
@@ -107,14 +108,16 @@ def contamination(
         ),
         lambda a: a["hit"],
     )
-    hits = per_text.select(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), covered.alias("hit"), "items")
-    same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
-    return rows.select("id", "text_hash", F.size("words").alias("n_words")).join(hits, same, "left").select(
-        "id",
-        "text_hash",
-        F.col("n_words").cast("long").alias("n_words"),
-        F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    return (
+        found.groupBy("id", "text_hash")
+        .agg(F.first("size").alias("size"), F.collect_set("range").alias("ranges"), F.collect_set("items").alias("items"))
+        .select(
+            "id",
+            "text_hash",
+            (F.col("size") - 1).cast("long").alias("n_words"),
+            covered.cast("long").alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
+        )
     )
 
 
