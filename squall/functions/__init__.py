@@ -2,8 +2,6 @@
 
 from squall.functions.text import (
     blank_to_null,
-    digits_number,
-    field,
     strip_spaces,
     whole_number,
 )
@@ -11,6 +9,7 @@ from squall.functions.storm import (
     basin,
     cyclone_number,
     fix_time,
+    micros,
     great_circle_km,
     latitude_degrees,
     longitude_degrees,
@@ -24,9 +23,8 @@ __all__ = [
     "basin",
     "blank_to_null",
     "cyclone_number",
-    "digits_number",
-    "field",
     "fix_time",
+    "micros",
     "great_circle_km",
     "latitude_degrees",
     "longitude_degrees",

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from squall.functions.text import DIGITS_PATTERN, _col
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
-LATITUDE_PATTERN = r"^([0-9]+(\.[0-9]+)?)([NS])$"
-LONGITUDE_PATTERN = r"^([0-9]+(\.[0-9]+)?)([EW])$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
+LATITUDE_PATTERN = r"^([0-9]+(\.[0-9]+)?)([NS])\z"
+LONGITUDE_PATTERN = r"^([0-9]+(\.[0-9]+)?)([EW])\z"
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -51,11 +51,21 @@ def season(storm_id: Column | str) -> Column:
 
 
 def fix_time(storm_date: Column | str, storm_time: Column | str) -> Column:
-    """Timestamp of a fix from a real ``YYYY-MM-DD`` date and an ``HHMM``
-    time with hour 00-23 and minute 00-59; NULL when either is invalid."""
+    """Time of a fix from a real ``YYYY-MM-DD`` date and an ``HHMM`` time with
+    hour 00-23 and minute 00-59; NULL when either is invalid.  It is a
+    ``timestamp_ntz``, so it does not depend on the session's time zone."""
     d, t = _col(storm_date), _col(storm_time)
-    parsed = F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("yyyy-MM-dd HHmm"))
-    return F.when(d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN), parsed)
+    hour, minute = F.substring(t, 1, 2).try_cast("int"), F.substring(t, 3, 2).try_cast("int")
+    day = F.when(d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN), d.try_cast("date"))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute)
+
+
+def micros(time: Column | str) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz``, whatever the time zone of
+    the session."""
+    c = _col(time)
+    minutes = (F.unix_date(c.cast("date")).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def _signed_degrees(text: Column, pattern: str, negative: str) -> Column:

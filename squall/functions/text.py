@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # Optional sign, digits, then optionally '.' and more digits.  Group 1 is the
 # integer part, so '12.0' reads as 12 and '7.5' as 7.
-WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 # Digits only: no sign, no fraction, no spaces.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,15 +40,3 @@ def whole_number(c: Column | str) -> Column:
     fraction; NULL for any other text or for values outside ``int``."""
     # No match extracts '', which try_cast turns into NULL.
     return F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1).try_cast("int")
-
-
-def digits_number(c: Column | str) -> Column:
-    """Value of text made of digits only (``'65'``); NULL otherwise."""
-    c = _col(c)
-    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("int"))
-
-
-def field(line: Column | str, index: int, sep: str = ",") -> Column:
-    """The ``index``-th (0-based) field of a separated line, NULL if the
-    line has fewer fields.  No quoting is recognised."""
-    return F.get(F.split(_col(line), sep), index)

@@ -4,7 +4,6 @@ from squall.operators.keys import dense_key, unique_row_id
 from squall.operators.joins import join_small, key_lookup, small_enough
 from squall.operators.bands import join_wind_band, wind_scale_ref
 from squall.operators.aggregates import group_max, linear_fit, top_n_with_ties
-from squall.operators.layout import spread_narrow_input
 
 __all__ = [
     "dense_key",
@@ -14,7 +13,6 @@ __all__ = [
     "key_lookup",
     "linear_fit",
     "small_enough",
-    "spread_narrow_input",
     "top_n_with_ties",
     "unique_row_id",
     "wind_scale_ref",

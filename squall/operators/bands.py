@@ -18,13 +18,13 @@ WIND_SCALE_SCHEMA = T.StructType(
     ]
 )
 
-# Short damage notes per category, in our own words.
+# What each category does to buildings and supply.
 _DAMAGE = {
-    1: "Some roof, gutter and tree damage; power cuts of a few days.",
-    2: "Major roof and siding damage; near-total power loss for days to weeks.",
-    3: "Devastating damage; power and water out for days to weeks.",
-    4: "Catastrophic damage; most of the area uninhabitable for weeks or months.",
-    5: "Catastrophic damage; many homes destroyed, area uninhabitable for months.",
+    1: "Loose shingles and branches come down; local outages.",
+    2: "Roofs are torn open and shallow-rooted trees fall; outages last many days.",
+    3: "Well-built homes lose roof decking; roads are blocked and supply fails.",
+    4: "Walls and roofs give way; whole districts are cut off.",
+    5: "Most frame houses collapse; the region has to be rebuilt.",
 }
 
 

@@ -14,10 +14,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts only up to one row past the limit, so a large side is not
-    scanned in full just to learn that it is large.
+    A plain count, which every task contributes one number to.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_small(

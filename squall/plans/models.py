@@ -91,8 +91,7 @@ def build_storm_genesis_clusters(fixes: DataFrame, k: int = 6) -> DataFrame:
         F.sin(lat).alias("z"),
     )
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
-    n = features.count()
-    model = KMeans(k=max(1, min(k, n)), seed=SEED, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(features)
     centres = [
         (i, math.degrees(math.atan2(c[2], math.hypot(c[0], c[1]))), math.degrees(math.atan2(c[1], c[0])))
         for i, c in enumerate(model.clusterCenters())
@@ -126,8 +125,9 @@ def build_name_popularity_forecast(births: DataFrame, window: int = 10) -> DataF
     """Forecast each name's national births for the year after the data.
 
     The last year of the data is read first (one value); the trend is the
-    least-squares line of national births over the last ``window`` years, a missing year counting as zero births,
-    extended one year and floored at zero.  With zeros filled in, the sums
+    least-squares line of national births over the last ``window`` years, a
+    missing year counting as zero births, so a name without recent births has
+    a forecast of zero.  The line is extended one year and floored at zero.  With zeros filled in, the sums
     over the years are fixed numbers, so the fit needs only each name's sum
     of births and of births times year: one aggregate, no per-year rows.
     """
@@ -135,14 +135,13 @@ def build_name_popularity_forecast(births: DataFrame, window: int = 10) -> DataF
     last_year = births.agg(F.max("birth_year")).first()[0]
     if last_year is None:
         last_year = 0
-    recent = national.where(F.col("birth_year") > last_year - window).withColumn(
-        "last_year", F.lit(last_year)
-    )
+    rows = national.withColumn("last_year", F.lit(last_year))
     # Offsets t = 0 .. window-1 from the first year of the window.
     t = F.col("birth_year") - (F.col("last_year") - window + 1)
-    g = recent.groupBy("birth_name", "last_year").agg(
-        F.sum("births").alias("sy"),
-        F.sum(F.col("births") * t).alias("sty"),
+    births_then = F.when(t >= 0, F.col("births")).otherwise(0)
+    g = rows.groupBy("birth_name", "last_year").agg(
+        F.sum(births_then).alias("sy"),
+        F.sum(births_then * t).alias("sty"),
         F.sum(F.when(F.col("birth_year") == F.col("last_year"), F.col("births")).otherwise(0)).alias("last_births"),
     )
     n = float(window)
@@ -266,14 +265,13 @@ EFFECT_SCHEMA = T.StructType(
 
 
 def effect_rows(fixes: DataFrame, births: DataFrame) -> DataFrame:
-    """Named storms whose name had births the year before the season, with
-    the log change of the name's births from the year before to the year
+    """Named storms with the log change of the name's births from the year before to the year
     after, and the storm's strength and landfall."""
     summary = build_storm_summary(fixes)
     around = build_storm_name_births_around(summary, births)
     landed = fixes.where(F.col("rec_identifier") == "L").select("storm_id").distinct().withColumn("landfall", F.lit(1.0))
     j = around.join(summary.select("storm_id", "peak_wind"), "storm_id").join(landed, "storm_id", "left")
-    return j.where(F.col("births_before") > 0).select(
+    return j.select(
         "storm_id",
         "storm_name",
         F.coalesce(F.col("max_category"), F.lit(0)).cast("double").alias("max_category"),

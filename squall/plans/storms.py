@@ -21,6 +21,7 @@ from squall.functions import (
     basin,
     blank_to_null,
     fix_time,
+    micros,
     great_circle_km,
     latitude_degrees,
     longitude_degrees,
@@ -191,7 +192,7 @@ def build_storm_track_length(fixes: DataFrame) -> DataFrame:
     g = legs.groupBy("storm_id").agg(
         F.count(F.lit(1)).alias("positions"),
         F.coalesce(F.sum("leg"), F.lit(0.0)).alias("length_km"),
-        ((F.unix_micros(F.max("fix_time")) - F.unix_micros(F.min("fix_time"))) / 3.6e9).alias("hours"),
+        ((micros(F.max("fix_time")) - micros(F.min("fix_time"))) / 3.6e9).alias("hours"),
     )
     return g.where(F.col("positions") >= 2).select(
         "storm_id",
@@ -220,7 +221,7 @@ def build_storm_speed_by_latitude(fixes: DataFrame, band_deg: int = 5) -> DataFr
     legs = pos.select(
         "storm_id",
         great_circle_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("km"),
-        ((F.unix_micros("fix_time") - F.unix_micros(F.lag("fix_time").over(w))) / 3.6e9).alias("hours"),
+        ((micros("fix_time") - micros(F.lag("fix_time").over(w))) / 3.6e9).alias("hours"),
         ((F.col("lat") + F.lag("lat").over(w)) / 2).alias("mid_lat"),
     ).where(F.col("km").isNotNull())
     band = (F.floor(F.col("mid_lat") / band_deg) * band_deg).cast("int")
@@ -277,7 +278,7 @@ def build_storm_intensity_changes(fixes: DataFrame, hours: int = 24) -> DataFram
     j = winds.join(
         earlier, (winds["storm_id"] == earlier["_sid"]) & (winds["fix_time"] == earlier["_at"]), "left"
     )
-    since = (F.unix_micros("fix_time") - F.unix_micros("_landfall")) / 3.6e9
+    since = (micros("fix_time") - micros("_landfall")) / 3.6e9
     return j.select(
         "storm_id",
         "fix_time",
@@ -423,7 +424,7 @@ def build_storm_track_gaps(fixes: DataFrame, max_hours: float = 6.0) -> DataFram
     nxt = fixes.select(
         "storm_id", F.col("fix_time").alias("gap_start"), F.lead("fix_time").over(w).alias("gap_end")
     )
-    hrs = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 3.6e9
+    hrs = (micros("gap_end") - micros("gap_start")) / 3.6e9
     return nxt.select("storm_id", "gap_start", "gap_end", hrs.alias("gap_hours")).where(
         F.col("gap_hours") > max_hours
     )
@@ -603,7 +604,7 @@ def build_late_arrival_report(obs: DataFrame) -> DataFrame:
     df = obs.select(
         basin(sid).alias("basin"),
         F.date_trunc("month", "received_at").alias("arrival_month"),
-        ((F.unix_micros("received_at") - F.unix_micros(t)) / 3.6e9).alias("delay"),
+        ((micros("received_at") - micros(t)) / 3.6e9).alias("delay"),
     ).where(F.col("delay").isNotNull())
     return df.groupBy("basin", "arrival_month").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.operators.layout import spread_narrow_input
 
 # Field names of the delivered state list, a JSON array of objects.
 STATE_JSON_SCHEMA = T.StructType(
@@ -85,8 +84,7 @@ def read_name_lines(spark: SparkSession, path: str) -> DataFrame:
     delivered files, and every file ending in ``.txt`` in any letter case is
     read as text, one row per line.  ``line_id`` is unique per line and fixed
     by the line's file and position, so exact repeats of a line can be told
-    apart the same way on every run.  The name lines are the largest input,
-    so a scan narrower than the cluster is spread over every core.
+    apart the same way on every run.
     """
     if _is_parquet(path):
         lines = spark.read.parquet(path).select("file_name", "value")
@@ -100,7 +98,7 @@ def read_name_lines(spark: SparkSession, path: str) -> DataFrame:
     # Taken at the scan, before any shuffle: a split is always read in the
     # same order, so a recomputed task gives every line the same id.
     lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return spread_narrow_input(lines)
+    return lines
 
 
 def read_storm_obs(spark: SparkSession, path: str) -> DataFrame:
@@ -123,9 +121,9 @@ def read_storm_obs(spark: SparkSession, path: str) -> DataFrame:
             {k: v for k, v in _STORM_HEADER_ALIASES.items() if k in raw.columns}
         )
     received = (
-        F.col("received_at").cast("timestamp")
+        F.col("received_at").try_cast("timestamp_ntz")
         if "received_at" in raw.columns
-        else F.lit(None).cast("timestamp")
+        else F.lit(None).cast("timestamp_ntz")
     )
     cols = [
         F.col(c).cast("string") if c in raw.columns else F.lit(None).cast("string").alias(c)

@@ -20,7 +20,7 @@ from squall.plans.warehouse import (
     parse_name_lines,
 )
 from squall.sources import read_table, work_dir
-from squall.streaming.sources import read_name_lines_stream, read_storm_obs_stream
+from squall.streaming.sources import landed_stream, read_name_lines_stream, read_storm_obs_stream
 
 PARSED_LINE_COLUMNS = ["file_name", "birth_year", "popularity", "birth_state_code", "gender", "birth_name"]
 
@@ -73,18 +73,13 @@ def ingest_name_lines_stream(
     return _append(parsed, table_path, checkpoint_path, available_now)
 
 
-def _landed(folder: str, name: str) -> tuple[str, str]:
-    """Folder and file filter that select one landed Parquet table."""
-    return folder.rstrip("/"), f"{name}.parquet"
-
-
 def storm_obs_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed observations into a fresh named-storm table and
     read the table back once everything has been processed."""
     base = work_dir(spark, "storm_obs_stream")
-    src, glob = _landed(folder, "storm_obs")
+    src = landed_stream(folder, "storm_obs")
     q = ingest_storm_obs_stream(
-        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint"), glob=glob
+        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint")
     )
     q.awaitTermination()
     return read_table(spark, os.path.join(base, "table"))
@@ -94,9 +89,9 @@ def name_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed name lines into a fresh parsed-lines table and
     read it back once everything has been processed."""
     base = work_dir(spark, "name_lines_stream")
-    src, glob = _landed(folder, "name_lines")
+    src = landed_stream(folder, "name_lines")
     q = ingest_name_lines_stream(
-        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint"), fmt="parquet", glob=glob
+        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint"), fmt="parquet"
     )
     q.awaitTermination()
     return read_table(spark, os.path.join(base, "table")).select(*PARSED_LINE_COLUMNS)

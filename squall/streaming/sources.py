@@ -28,6 +28,13 @@ NAME_LINES_PARQUET_SCHEMA = T.StructType(
 )
 
 
+def landed_stream(folder: str, name: str) -> str:
+    """A path that a file stream can watch for one landed Parquet table, which
+    may be a single file or a folder of part files.  As a pattern it matches
+    both; a plain path to a single file is refused."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None, glob: str | None):
     r = spark.readStream
     if files_per_batch:
@@ -52,7 +59,7 @@ def read_storm_obs_stream(
         raw = r.schema(STORM_CSV_SCHEMA).option("header", True).option("enforceSchema", False).csv(source)
     else:
         raw = r.schema(STORM_PARQUET_SCHEMA).parquet(source)
-    return raw.select(*STORM_TEXT_COLUMNS, F.col("received_at").cast("timestamp").alias("received_at"))
+    return raw.select(*STORM_TEXT_COLUMNS, F.col("received_at").try_cast("timestamp_ntz").alias("received_at"))
 
 
 def read_name_lines_stream(

@@ -15,10 +15,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.functions import basin, fix_time, strip_spaces, wind_knots
+from squall.functions import basin, fix_time, micros, strip_spaces, wind_knots
 from squall.plans import sqltext as S
 from squall.sources import read_table, work_dir, write_table
-from squall.streaming.sources import read_storm_obs_stream
+from squall.streaming.sources import landed_stream, read_storm_obs_stream
 
 
 def _publish(table_path: str):
@@ -83,7 +83,7 @@ def fix_counts_6h_aggregate(obs: DataFrame) -> DataFrame:
     staged = obs.select(
         basin(strip_spaces("storm_id")).alias("basin"),
         six_hour_window_start(t).alias("window_start"),
-        ((F.unix_micros("received_at") - F.unix_micros(t)) > 24 * 3600 * 1_000_000).alias("_late"),
+        ((micros("received_at") - micros(t)) > 24 * 3600 * 1_000_000).alias("_late"),
     ).where(F.col("window_start").isNotNull())
     return staged.groupBy("basin", "window_start").agg(
         F.count(F.lit(1)).alias("observations"),
@@ -116,7 +116,7 @@ def fix_counts_6h_stream(spark, source, table_path, checkpoint_path, *, glob=Non
 def _run_landed(spark: SparkSession, folder: str, name: str, start) -> DataFrame:
     base = work_dir(spark, name)
     table = os.path.join(base, "table")
-    q = start(spark, folder.rstrip("/"), table, os.path.join(base, "checkpoint"), glob="storm_obs.parquet")
+    q = start(spark, landed_stream(folder, "storm_obs"), table, os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return read_table(spark, table)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from squall.functions import (
     blank_to_null,
-    field,
     fix_time,
     latitude_degrees,
     longitude_degrees,
@@ -26,8 +25,8 @@ def one_col(spark, values, expr):
 
 
 def test_whole_number(spark):
-    got = one_col(spark, ["12", "12.0", "7.5", "-3", "+4", "1O", "n/a", "", None, "12.", " 5", "99999999999"], whole_number)
-    assert got == [12, 12, 7, -3, 4, None, None, None, None, None, None, None]
+    got = one_col(spark, ["12", "12.0", "7.5", "-3", "+4", "1O", "n/a", "", None, "12.", " 5", "99999999999", "12\n"], whole_number)
+    assert got == [12, 12, 7, -3, 4, None, None, None, None, None, None, None, None]
 
 
 def test_strip_spaces_keeps_other_whitespace(spark):
@@ -39,10 +38,6 @@ def test_blank_to_null(spark):
     assert one_col(spark, ["  ", "", " a ", None], blank_to_null) == [None, None, "a", None]
 
 
-def test_field_missing_is_null(spark):
-    assert one_col(spark, ["a,b", "", "a,b,c,d,e,f"], lambda c: field(c, 2)) == [None, None, "c"]
-
-
 def test_fix_time(spark):
     df = spark.createDataFrame(
         [("2004-08-01", "0600"), ("2004-02-30", "1200"), ("2004/08/01", "0000"), ("2004-08-01", "2400"),

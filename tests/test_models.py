@@ -44,6 +44,7 @@ def test_forecast_matches_polyfit(spark, folder):
     last = max(r.birth_year for r in nat)
     series = defaultdict(lambda: np.zeros(10))
     for r in nat:
+        series[r.birth_name]
         if r.birth_year > last - 10:
             series[r.birth_name][r.birth_year - (last - 9)] = r.births
     assert set(got) == set(series)

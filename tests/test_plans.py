@@ -49,22 +49,6 @@ def test_keys_avoid_single_partition_over_rows(spark):
     assert p.count("SinglePartition") <= 1
 
 
-def test_spread_only_narrow_scans(spark):
-    from pyspark.sql import functions as F
-
-    from squall.operators import spread_narrow_input
-
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_narrow_input(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_narrow_input(narrow)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    # A filter written after the spread stays above the exchange.
-    p = plan_of(spread.where(F.col("id") % 7 == 0))
-    assert p.index("Filter") < p.index("Exchange")
-
-
 def test_name_lines_parsed_once(spark):
     p = plan_of(names.name_births_by_year(spark, sf_dir("sf0.001")))
     # The split of each line appears once: the filter reads parsed columns.
