@@ -234,21 +234,19 @@ def smallest_owners(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, ki
 
     windows = np.maximum(length - kind.window + 1, 0)
     result = np.zeros(int(windows.sum()), np.int64)
-    place = np.cumsum(windows) - windows
+    # The longest passages come first, so those still running are a prefix.
     by_length = np.argsort(-length, kind="stable")
+    last, ordered = first[1:][by_length] - 1, length[by_length]
+    place = (np.cumsum(windows) - windows)[by_length] + ordered - 1
     low, high = np.zeros(len(length), np.int64), np.full(len(length), len(text))
-    last, active = first[1:] - 1, len(length)
-    ordered = length[by_length]
     for done in range(int(length.max(initial=0))):
         active = int(np.searchsorted(-ordered, -done, side="left"))
-        some = by_length[:active]
-        symbol = symbols[last[some] - done] + 1
-        low[some] = index.step(symbol, low[some])
-        high[some] = index.step(symbol, high[some])
+        symbol = symbols[last[:active] - done] + 1
+        low, high = index.step(symbol, low[:active]), index.step(symbol, high[:active])
         if done + 1 >= kind.window:
-            group = group_of[low[some]]
-            low[some], high[some] = opens[group], closes[group]
-            result[place[some] + length[some] - done - 1] = least[group]
+            group = group_of[low]
+            low, high = opens[group], closes[group]
+            result[place[:active] - done] = least[group]
     return result, windows
 
 
