@@ -1,7 +1,7 @@
 """Command line: build the warehouse, or run one job and write its result.
 
     python -m squall warehouse --states S --name-lines N --storm-obs O --out ROOT [--format csv]
-    python -m squall run JOB --inputs FOLDER --out PATH
+    python -m squall run JOB --inputs FOLDER --out PATH [--store FOLDER]
     python -m squall list
 
 Spark settings (master, memory, ``spark.checkpoint.dir``) come from
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--inputs", required=True, help="folder of landed Parquet inputs")
     run.add_argument("--out", required=True)
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    run.add_argument(
+        "--store",
+        help="lasting folder of a job that keeps tables or stream progress; a later run goes on from it",
+    )
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -50,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job}; see 'list'")
-    write_table(JOBS[args.job](spark, args.inputs), args.out, fmt=args.format)
+    job = JOBS[args.job]
+    if args.store and "store" not in signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing between runs; leave out --store")
+    result = job(spark, args.inputs, args.store) if args.store else job(spark, args.inputs)
+    write_table(result, args.out, fmt=args.format)
     return 0
 
 

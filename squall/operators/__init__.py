@@ -1,19 +1,18 @@
 """Reusable DataFrame operators."""
 
-from squall.operators.keys import dense_key, unique_row_id
+from squall.operators.keys import dense_key, total_before
 from squall.operators.joins import join_small, key_lookup, small_enough
 from squall.operators.bands import join_wind_band, wind_scale_ref
-from squall.operators.aggregates import group_max, linear_fit, top_n_with_ties
+from squall.operators.aggregates import linear_fit, top_n_with_ties
 
 __all__ = [
     "dense_key",
-    "group_max",
     "join_small",
     "join_wind_band",
     "key_lookup",
     "linear_fit",
     "small_enough",
     "top_n_with_ties",
-    "unique_row_id",
+    "total_before",
     "wind_scale_ref",
 ]

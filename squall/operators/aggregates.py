@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def group_max(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Greatest ``col`` per group, NULLs skipped; NULL keys form a group."""
-    return df.groupBy(*keys).agg(F.max(col).alias(alias or col))
-
-
 def top_n_with_ties(
     df: DataFrame,
     partition: Sequence[str],

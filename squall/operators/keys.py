@@ -39,11 +39,6 @@ _OFFSET = "_squall_offset"
 _POSITION_BITS = 33
 
 
-def unique_row_id(df: DataFrame, name: str) -> DataFrame:
-    """Add a unique, increasing but gappy 64-bit id in current row order."""
-    return df.withColumn(name, F.monotonically_increasing_id())
-
-
 def _order_column(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
@@ -97,3 +92,22 @@ def dense_key(
     local = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     keyed = staged.join(F.broadcast(offsets), part == F.col(_PART), "inner")
     return keyed.withColumn(name, F.col(_OFFSET) + local).drop(_POS, _PART, _OFFSET)
+
+
+def total_before(df: DataFrame, size: str, order: str, name: str, span: int = 100_000) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all rows with a smaller ``order``.
+
+    ``order`` holds distinct whole numbers from 0, such as a dense key.  Rows
+    are summed per range of ``span`` numbers; only those range totals, one row
+    per range, are summed up in one place.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(order) / span))
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(size).alias("_total"))
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(ahead), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(starts, "_range")
+        .withColumn(name, F.col("_start") + F.coalesce(F.sum(size).over(within), F.lit(0)))
+        .drop("_range", "_start")
+    )

@@ -29,7 +29,7 @@ from squall.sources import (
     read_name_lines,
     read_states,
     read_storm_obs,
-    read_table,
+    replace_table,
     table_path,
     work_dir,
     write_table,
@@ -54,11 +54,6 @@ BUILD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def _write_and_reload(df: DataFrame, path: str, fmt: str) -> DataFrame:
-    write_table(df, path, fmt=fmt)
-    return read_table(df.sparkSession, path, fmt=fmt, schema=df.schema)
-
-
 def build_warehouse(
     spark: SparkSession,
     states_path: str,
@@ -77,29 +72,29 @@ def build_warehouse(
         return f"{out}/{name}"
 
     written: dict[str, DataFrame] = {}
-    written["state_ref"] = _write_and_reload(
-        build_state_ref(read_states(spark, states_path)), path("state_ref"), fmt
+    written["state_ref"] = replace_table(
+        build_state_ref(read_states(spark, states_path)), path("state_ref"), fmt=fmt
     )
-    written["baby_names_fact"] = _write_and_reload(
-        build_baby_names_fact(read_name_lines(spark, name_lines_path)), path("baby_names_fact"), fmt
+    written["baby_names_fact"] = replace_table(
+        build_baby_names_fact(read_name_lines(spark, name_lines_path)), path("baby_names_fact"), fmt=fmt
     )
-    named = _write_and_reload(
-        build_named_storms(read_storm_obs(spark, storm_obs_path)), path("named_storms"), fmt
+    named = replace_table(
+        build_named_storms(read_storm_obs(spark, storm_obs_path)), path("named_storms"), fmt=fmt
     )
     written["named_storms"] = named
-    written["wind_scale_ref"] = _write_and_reload(wind_scale_ref(spark), path("wind_scale_ref"), fmt)
-    location = _write_and_reload(build_storm_location_dim(named), path("storm_location_dim"), fmt)
-    severity = _write_and_reload(build_storm_severity_dim(named), path("storm_severity_dim"), fmt)
+    written["wind_scale_ref"] = replace_table(wind_scale_ref(spark), path("wind_scale_ref"), fmt=fmt)
+    location = replace_table(build_storm_location_dim(named), path("storm_location_dim"), fmt=fmt)
+    severity = replace_table(build_storm_severity_dim(named), path("storm_severity_dim"), fmt=fmt)
     written["storm_location_dim"] = location
     written["storm_severity_dim"] = severity
-    metadata = _write_and_reload(
-        build_storm_metadata_fact(named, severity, location), path("storm_metadata_fact"), fmt
+    metadata = replace_table(
+        build_storm_metadata_fact(named, severity, location), path("storm_metadata_fact"), fmt=fmt
     )
     written["storm_metadata_fact"] = metadata
-    written["storm_baby_names_fact"] = _write_and_reload(
+    written["storm_baby_names_fact"] = replace_table(
         build_storm_baby_names_fact(written["baby_names_fact"], metadata),
         path("storm_baby_names_fact"),
-        fmt,
+        fmt=fmt,
     )
     counts = [(name, written[name].count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)

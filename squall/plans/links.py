@@ -26,9 +26,10 @@ from squall.plans.warehouse import (
     BABY_NAMES_FACT_SQL,
     PARSED_NAME_LINES_SQL,
     STORM_METADATA_FACT_SQL,
-    baby_names_fact,
+    baby_names_of,
+    named_storms_of,
     parse_name_lines,
-    storm_metadata_fact,
+    storm_metadata_of,
 )
 from squall.sources import read_name_lines, table_path
 
@@ -189,18 +190,24 @@ def build_storm_names_without_births(summary: DataFrame, lines: DataFrame) -> Da
     return storm_names.join(carried, storm_names["storm_name"] == carried["birth_name"], "left_anti")
 
 
-def build_storm_name_birth_totals(metadata: DataFrame, baby_names: DataFrame) -> DataFrame:
+def build_storm_name_birth_totals(named: DataFrame, baby_names: DataFrame) -> DataFrame:
     """Per storm name present on both sides of the name pairing: metadata
     rows, birth lines, births counted once per line, and pairs.
 
     Every metadata row of a name pairs with every birth line of it, so
     pairs = metadata rows x birth lines; the totals are computed from one
-    aggregate per side without building the pairs.
+    aggregate per side without building the pairs.  Metadata rows are counted
+    from the named observations by what tells them apart, so no key is given
+    out: the type of a storm only counts over a state.
     """
+    over_state = F.when(F.col("storm_state_code").isNotNull(), F.col("storm_type"))
     meta = (
-        metadata.where(F.col("storm_name").isNotNull())
+        named.select(
+            "storm_id", "storm_name", "storm_year", "category", "storm_state_code", over_state.alias("storm_type")
+        )
+        .distinct()
         .groupBy("storm_name")
-        .agg(F.countDistinct("storm_meta_id").alias("storm_meta_rows"))
+        .agg(F.count(F.lit(1)).alias("storm_meta_rows"))
     )
     births = baby_names.where(F.col("birth_name").isNotNull())
     probe = meta.select(F.col("storm_name").alias("_sn"))
@@ -236,7 +243,7 @@ def name_first_year_after_storm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def storm_births_same_state_year(spark: SparkSession, folder: str) -> DataFrame:
-    return build_storm_births_same_state_year(storm_metadata_fact(spark, folder), baby_names_fact(spark, folder))
+    return build_storm_births_same_state_year(storm_metadata_of(spark, folder), baby_names_of(spark, folder))
 
 
 def storm_names_without_births(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +256,7 @@ def storm_name_birth_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per storm name; the name rows need no keys, so the parsed
     lines stand in for the fact (every line is one fact row)."""
     lines = parse_name_lines(read_name_lines(spark, table_path(folder, "name_lines")), keep=())
-    return build_storm_name_birth_totals(storm_metadata_fact(spark, folder), lines)
+    return build_storm_name_birth_totals(named_storms_of(spark, folder), lines)
 
 
 # The same results in plain SQL.

@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squall.operators import linear_fit, top_n_with_ties
+from squall.operators import join_small, linear_fit, top_n_with_ties
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
-from squall.sources import read_name_lines, table_path
+from squall.sources import read_name_lines, read_states, table_path
 
 
 def valid_births(parsed: DataFrame) -> DataFrame:
@@ -54,16 +54,34 @@ def build_name_births_by_year(births: DataFrame) -> DataFrame:
 
 def build_name_rank_by_year(by_year: DataFrame) -> DataFrame:
     """Rank (ties share, next rank skips) and share of births within each
-    year and gender."""
-    grp = Window.partitionBy("birth_year", "gender")
-    ranked = Window.partitionBy("birth_year", "gender").orderBy(F.col("births").desc())
-    return by_year.select(
-        "birth_year",
-        "gender",
-        "birth_name",
-        "births",
-        F.rank().over(ranked).alias("rank"),
-        (F.col("births") / F.sum("births").over(grp)).alias("share"),
+    year and gender.
+
+    Most names share their number of births with many others, so the distinct
+    numbers are ranked, not the names: a name's rank is one more than the
+    names with more births.  No task has to hold all names of a year.
+    """
+    group = Window.partitionBy("_year", "_gender")
+    more = group.orderBy(F.col("_births").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        by_year.groupBy(
+            F.col("birth_year").alias("_year"), F.col("gender").alias("_gender"), F.col("births").alias("_births")
+        )
+        .agg(F.count(F.lit(1)).alias("_names"))
+        .select(
+            "_year",
+            "_gender",
+            "_births",
+            (F.coalesce(F.sum("_names").over(more), F.lit(0)) + 1).cast("int").alias("rank"),
+            F.sum(F.col("_births") * F.col("_names")).over(group).alias("_all"),
+        )
+    )
+    same = (
+        (F.col("birth_year") == F.col("_year"))
+        & F.col("gender").eqNullSafe(F.col("_gender"))
+        & (F.col("births") == F.col("_births"))
+    )
+    return by_year.join(ranks, same).select(
+        "birth_year", "gender", "birth_name", "births", "rank", (F.col("births") / F.col("_all")).alias("share")
     )
 
 
@@ -132,12 +150,15 @@ def build_name_gender_mix(births: DataFrame) -> DataFrame:
 
 def build_births_rollup_state_year(births: DataFrame) -> DataFrame:
     """Births, distinct names and lines per state and year, per state, and
-    in total, in one rollup."""
-    g = births.rollup("birth_state_code", "birth_year").agg(
+    in total, in one rollup over the sums per state, year and name."""
+    per_name = births.groupBy("birth_state_code", "birth_year", "birth_name").agg(
+        _sum_births().alias("births"), F.count(F.lit(1)).alias("lines")
+    )
+    g = per_name.rollup("birth_state_code", "birth_year").agg(
         F.grouping_id().alias("_level"),
-        _sum_births().alias("births"),
+        F.sum("births").alias("births"),
         F.countDistinct("birth_name").alias("names"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
     )
     level = (
         F.when(F.col("_level") == 0, "state_year")
@@ -205,18 +226,25 @@ def build_name_trend_slope(births: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
-def build_name_state_spread(births: DataFrame) -> DataFrame:
+def build_name_state_spread(births: DataFrame, states: DataFrame) -> DataFrame:
     """Per name and year (genders combined): in how many states it was
     given, its national births, the state with the most births (ties: the
-    smallest code) and that state's share of the births."""
+    smallest code) and that state's share of the births.
+
+    Only codes of the state list are states.  Births under other codes count
+    as national births; a name with no others has 0 states and no top state.
+    """
     per_state = births.groupBy("birth_name", "birth_year", "birth_state_code").agg(
         _sum_births().alias("births")
     )
+    known = states.select(F.col("code").alias("_code")).distinct()
+    per_state = join_small(per_state, known, F.col("birth_state_code") == F.col("_code"), "left")
     g = per_state.groupBy("birth_name", "birth_year").agg(
-        F.count(F.lit(1)).alias("states"),
+        F.count("_code").alias("states"),
         F.sum("births").alias("births"),
         F.min_by(
-            F.struct("birth_state_code", "births"), F.struct(-F.col("births"), F.col("birth_state_code"))
+            F.struct("birth_state_code", "births"),
+            F.when(F.col("_code").isNotNull(), F.struct(-F.col("births"), F.col("birth_state_code"))),
         ).alias("_top"),
     )
     return g.select(
@@ -273,7 +301,7 @@ def distinct_names_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_state_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return build_name_state_spread(births_of(spark, folder))
+    return build_name_state_spread(births_of(spark, folder), read_states(spark, table_path(folder, "states")))
 
 
 def name_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,10 +425,11 @@ HAVING count(*) >= 3
 """
 
 NAME_STATE_SPREAD_SQL = f"""
-SELECT birth_name, birth_year, count(*) AS states, CAST(sum(births) AS BIGINT) AS births,
-       arg_min(birth_state_code, (-births, birth_state_code)) AS top_state,
-       CASE WHEN sum(births) <> 0 THEN max(births) / sum(births) END AS top_state_share
-FROM (SELECT birth_name, birth_year, birth_state_code, sum(popularity) AS births
+SELECT birth_name, birth_year, count(*) FILTER (WHERE known) AS states, CAST(sum(births) AS BIGINT) AS births,
+       arg_min(birth_state_code, (-births, birth_state_code)) FILTER (WHERE known) AS top_state,
+       CASE WHEN sum(births) <> 0 THEN max(births) FILTER (WHERE known) / sum(births) END AS top_state_share
+FROM (SELECT birth_name, birth_year, birth_state_code, sum(popularity) AS births,
+             coalesce(birth_state_code IN (SELECT code FROM states WHERE code IS NOT NULL), false) AS known
       FROM ({VALID_BIRTHS_SQL}) v GROUP BY birth_name, birth_year, birth_state_code) t
 GROUP BY birth_name, birth_year
 """

@@ -18,8 +18,15 @@ from squall.functions.storm import DATE_PATTERN, TIME_PATTERN
 from squall.operators import join_small
 from squall.plans import sqltext as S
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
-from squall.sources import read_name_lines, read_states, read_storm_obs, table_path, write_table
-from squall.sources.workspace import ensure_checkpoint_dir
+from squall.sources import (
+    read_name_lines,
+    read_states,
+    read_storm_obs,
+    read_table,
+    table_path,
+    work_dir,
+    write_table,
+)
 
 
 def _reasons(rules: list[tuple[str, Column]]) -> Column:
@@ -45,12 +52,10 @@ def _flag_known_codes(df: DataFrame, code: Column, states: DataFrame) -> DataFra
 
 
 def _split_checked(checked: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write rows with reasons to quarantine and the rest to the clean
-    table; the checks are pinned once and reused for both writes."""
-    ensure_checkpoint_dir(checked.sparkSession)
-    pinned = checked.checkpoint(eager=True)
-    write_table(pinned.where(F.size("reasons") > 0), quarantine_path)
-    write_table(pinned.where(F.size("reasons") == 0).drop("reasons"), clean_path)
+    """Write rows with reasons to the quarantine table and the rest to the
+    clean table.  Checking a row twice costs less than storing it between."""
+    write_table(checked.where(F.size("reasons") > 0), quarantine_path)
+    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), clean_path)
 
 
 # --------------------------------------------------------------------------
@@ -85,11 +90,6 @@ def check_name_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
     return staged.select("file_name", "value", _reasons(rules).alias("reasons"))
 
 
-def build_name_lines_quarantine(lines: DataFrame, states: DataFrame) -> DataFrame:
-    """Lines breaking at least one rule, with their reasons."""
-    return check_name_lines(lines, states).where(F.size("reasons") > 0)
-
-
 def split_name_lines(lines: DataFrame, states: DataFrame, quarantine_path: str, clean_path: str) -> None:
     """Write failing lines with reasons to ``quarantine_path`` and passing
     lines to ``clean_path``."""
@@ -180,11 +180,6 @@ def check_storm_obs(obs: DataFrame, states: DataFrame) -> DataFrame:
     return staged.select(*STORM_QUARANTINE_COLUMNS, _reasons(rules).alias("reasons"))
 
 
-def build_storm_obs_quarantine(obs: DataFrame, states: DataFrame) -> DataFrame:
-    """Observations breaking at least one rule, with their reasons."""
-    return check_storm_obs(obs, states).where(F.size("reasons") > 0)
-
-
 def split_storm_obs(obs: DataFrame, states: DataFrame, quarantine_path: str, clean_path: str) -> None:
     """Write failing observations with reasons to ``quarantine_path`` and
     passing ones to ``clean_path``."""
@@ -228,16 +223,23 @@ def _states(spark: SparkSession, folder: str) -> DataFrame:
     return read_states(spark, table_path(folder, "states"))
 
 
-def name_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return build_name_lines_quarantine(
-        read_name_lines(spark, table_path(folder, "name_lines")), _states(spark, folder)
-    )
+def name_lines_quarantine(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Split the name lines into the tables ``quarantine`` and ``clean`` in
+    the folder ``store`` (by default a new one); returns the quarantined."""
+    base = (store or work_dir(spark, "name-lines-checked")).rstrip("/")
+    lines = read_name_lines(spark, table_path(folder, "name_lines"))
+    split_name_lines(lines, _states(spark, folder), f"{base}/quarantine", f"{base}/clean")
+    return read_table(spark, f"{base}/quarantine")
 
 
-def storm_obs_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return build_storm_obs_quarantine(
-        read_storm_obs(spark, table_path(folder, "storm_obs")), _states(spark, folder)
-    )
+def storm_obs_quarantine(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Split the storm observations into the tables ``quarantine`` and
+    ``clean`` in the folder ``store`` (by default a new one); returns the
+    quarantined."""
+    base = (store or work_dir(spark, "storm-obs-checked")).rstrip("/")
+    obs = read_storm_obs(spark, table_path(folder, "storm_obs"))
+    split_storm_obs(obs, _states(spark, folder), f"{base}/quarantine", f"{base}/clean")
+    return read_table(spark, f"{base}/quarantine")
 
 
 def name_file_report(spark: SparkSession, folder: str) -> DataFrame:

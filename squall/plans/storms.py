@@ -13,8 +13,10 @@ when the date and time form a valid fix time.  The per-fix readings are:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.functions import (
@@ -36,7 +38,6 @@ from squall.operators.bands import join_wind_band
 from squall.plans import sqltext as S
 from squall.plans.warehouse import NAMED_STORMS_SQL, build_named_storms
 from squall.sources import read_states, read_storm_obs, read_table, table_path, work_dir, write_table
-from squall.sources.workspace import ensure_checkpoint_dir
 
 TRACK_KEY = ["storm_id", "storm_date", "storm_time"]
 TRACK_COLUMNS = [
@@ -54,6 +55,7 @@ TRACK_COLUMNS = [
     "rec_identifier",
     "received_at",
 ]
+_MERGE_SCHEMA = "number long, folder string"
 # Tie-break order among versions of one fix after received_at and wind.
 _TRACK_REST = [c for c in TRACK_COLUMNS if c not in TRACK_KEY + ["received_at", "max_sustained_wind_kt"]]
 
@@ -85,10 +87,11 @@ def build_storm_track(obs: DataFrame) -> DataFrame:
     return g.select(*TRACK_KEY, *[F.col(f"_v.{c}").alias(c) for c in TRACK_COLUMNS if c not in TRACK_KEY])
 
 
-def _stored_track(spark: SparkSession, path: str) -> DataFrame | None:
-    """The track table at ``path``, or None before the first merge."""
+def _last_merge(spark: SparkSession, path: str) -> Row | None:
+    """The newest finished merge into ``path``, or None before the first."""
     try:
-        return read_table(spark, path).select(*TRACK_COLUMNS)
+        merges = read_table(spark, f"{path}/merges", schema=_MERGE_SCHEMA)
+        return merges.orderBy(F.col("number").desc(), "folder").first()
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -100,16 +103,25 @@ def merge_into_track(spark: SparkSession, updates: DataFrame, path: str) -> Data
 
     The stored track and the new rows are reduced together by fix key, so
     re-applying rows already merged changes nothing and no key is ever
-    stored twice.  The merged result is checkpointed before the table is
-    replaced, so the write never reads the folder it overwrites.
+    stored twice.
+
+    Every merge writes the whole track to a folder of its own and, once that
+    is complete, adds a line to the list of merges under ``path``.  Readers
+    take the newest merge listed, so one that stops half way leaves the track
+    as it was.  Earlier folders stay until their owner removes them.  One
+    merge runs at a time.
     """
-    ensure_checkpoint_dir(spark)
-    fresh = updates.select(*TRACK_COLUMNS)
-    stored = _stored_track(spark, path)
-    combined = fresh if stored is None else stored.unionByName(fresh)
-    merged = build_storm_track(combined).checkpoint(eager=True)
-    write_table(merged, path)
-    return read_table(spark, path, schema=merged.schema)
+    last = _last_merge(spark, path)
+    combined = updates.select(*TRACK_COLUMNS)
+    if last is not None:
+        combined = read_table(spark, f"{path}/{last.folder}").select(*TRACK_COLUMNS).unionByName(combined)
+    merged = build_storm_track(combined)
+    number = 1 if last is None else last.number + 1
+    folder = f"track-{number}-{uuid.uuid4().hex}"
+    write_table(merged, f"{path}/{folder}")
+    done = spark.createDataFrame([(number, folder)], _MERGE_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{path}/merges")
+    return read_table(spark, f"{path}/{folder}", schema=merged.schema)
 
 
 def track_fixes(track: DataFrame) -> DataFrame:
@@ -138,19 +150,11 @@ def build_storm_summary(fixes: DataFrame) -> DataFrame:
     pressure, top hurricane category and states touched.
 
     The name is the most frequent lower-cased name other than 'unnamed'
-    (ties: the smallest).  Name counts are a small aggregate per storm and
-    name; both aggregates are partitioned by storm, so their join needs no
-    further shuffle.
+    (ties: the smallest).
     """
     name = F.lower("storm_name")
-    names = (
-        fixes.where(F.col("storm_name").isNotNull() & (name != "unnamed"))
-        .groupBy("storm_id", name.alias("name"))
-        .count()
-        .groupBy("storm_id")
-        .agg(F.min_by("name", F.struct(-F.col("count"), F.col("name"))).alias("storm_name"))
-    )
     stats = fixes.groupBy("storm_id").agg(
+        F.mode(F.when(name != "unnamed", name), True).alias("storm_name"),
         F.min("fix_time").alias("first_fix"),
         F.max("fix_time").alias("last_fix"),
         F.count(F.lit(1)).alias("fixes"),
@@ -159,7 +163,7 @@ def build_storm_summary(fixes: DataFrame) -> DataFrame:
         F.max("band").alias("max_category"),
         F.countDistinct("storm_state_code").alias("states"),
     )
-    return stats.join(names, "storm_id", "left").select(
+    return stats.select(
         "storm_id",
         "storm_name",
         basin("storm_id").alias("basin"),
@@ -560,13 +564,13 @@ def build_category_mismatch_report(named: DataFrame, scale: DataFrame) -> DataFr
 
 def build_storm_record_check(obs: DataFrame) -> DataFrame:
     """Per storm: distinct fix times observed against the declared record
-    count (its most frequent readable value, the smaller on ties), and the
+    count (its most frequent readable text, the smaller number on ties), and the
     id's year against the year of the earliest valid date."""
     st = obs.select(
         F.trim("storm_id", F.lit(" ")).alias("storm_id"),
         F.trim("storm_date", F.lit(" ")).alias("storm_date"),
         F.trim("storm_time", F.lit(" ")).alias("storm_time"),
-        whole_number(F.trim("associated_records", F.lit(" "))).alias("declared_n"),
+        F.trim("associated_records", F.lit(" ")).alias("declared_text"),
     )
     valid_date = F.when(
         F.col("storm_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
@@ -577,9 +581,10 @@ def build_storm_record_check(obs: DataFrame) -> DataFrame:
         F.year(F.min(valid_date)).alias("first_year"),
     )
     declared = (
-        st.where(F.col("declared_n").isNotNull())
-        .groupBy("storm_id", "declared_n")
+        st.groupBy("storm_id", "declared_text")
         .count()
+        .withColumn("declared_n", whole_number("declared_text"))
+        .where(F.col("declared_n").isNotNull())
         .groupBy("storm_id")
         .agg(F.min_by("declared_n", F.struct(-F.col("count"), F.col("declared_n"))).alias("declared"))
     )
@@ -618,9 +623,10 @@ def build_late_arrival_report(obs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def storm_track_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the observations into a fresh track table and read it back."""
-    return merge_into_track(spark, _obs(spark, folder), work_dir(spark, "storm_track"))
+def storm_track_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the observations into the track table in the folder ``store``
+    (by default a new one) and read it back."""
+    return merge_into_track(spark, _obs(spark, folder), store or work_dir(spark, "storm_track"))
 
 
 def storm_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -961,6 +967,7 @@ STORM_RECORD_CHECK_SQL = f"""
 WITH o AS (
   SELECT {S.strip('storm_id')} AS storm_id, {S.strip('storm_date')} AS storm_date,
          {S.strip('storm_time')} AS storm_time,
+         {S.strip('associated_records')} AS declared_text,
          {S.whole_number(S.strip('associated_records'))} AS declared_n
   FROM storm_obs),
 st AS (
@@ -971,7 +978,7 @@ st AS (
 d AS (
   SELECT storm_id, arg_min(declared_n, (-n, declared_n)) AS declared FROM (
     SELECT storm_id, declared_n, count(*) AS n FROM o WHERE declared_n IS NOT NULL
-    GROUP BY storm_id, declared_n) t GROUP BY storm_id)
+    GROUP BY storm_id, declared_text, declared_n) t GROUP BY storm_id)
 SELECT st.storm_id, observed, declared, {_SEASON.replace('storm_id', 'st.storm_id')} AS id_year,
        first_year, declared = observed AS count_ok,
        {_SEASON.replace('storm_id', 'st.storm_id')} = first_year AS year_ok

@@ -15,7 +15,7 @@ them agree with their dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.functions import (
@@ -25,14 +25,16 @@ from squall.functions import (
     strip_spaces,
     whole_number,
 )
-from squall.operators import dense_key, join_small, key_lookup, wind_scale_ref
+from squall.operators import dense_key, join_small, key_lookup, total_before
 from squall.plans import sqltext as S
 from squall.sources import (
     STORM_TEXT_COLUMNS,
     read_name_lines,
     read_states,
     read_storm_obs,
+    replace_table,
     table_path,
+    work_dir,
 )
 
 STATE_REF_COLUMNS = ["state_code", "state_name", "state_id"]
@@ -223,15 +225,31 @@ def build_storm_baby_names_fact(baby_names: DataFrame, metadata: DataFrame) -> D
     """Every metadata row paired with every birth row of exactly the same
     name (no year or state condition), keyed by baby_name_id then
     storm_meta_id.  Popularity repeats across pairs, so summing it here
-    overcounts births."""
+    overcounts births.
+
+    The pairs far outnumber the rows on either side, so their keys are known
+    before they exist: a birth row has as many pairs as its name has metadata
+    rows, and its first key is the number of pairs of all birth rows before
+    it.  Pairs are made in the last join and never sorted or shuffled.
+    """
+    in_name = Window.partitionBy("storm_name").orderBy("storm_meta_id")
     meta = metadata.where(F.col("storm_name").isNotNull()).select(
-        "storm_meta_id", "storm_id", "storm_name", "storm_year", "category", "storm_state_code"
+        "storm_meta_id",
+        "storm_id",
+        "storm_name",
+        "storm_year",
+        "category",
+        "storm_state_code",
+        (F.row_number().over(in_name) - 1).alias("_nth"),
+    )
+    pairs = meta.groupBy(F.col("storm_name").alias("_name")).agg(F.count(F.lit(1)).alias("_pairs"))
+    births = join_small(baby_names, pairs, F.col("birth_name") == F.col("_name")).drop("_name")
+    births = total_before(births, "_pairs", "baby_name_id", "_first")
+    return (
+        join_small(births, meta, F.col("birth_name") == F.col("storm_name"))
+        .withColumn("storm_baby_name_id", F.col("_first") + F.col("_nth"))
+        .select(*STORM_BABY_NAMES_COLUMNS)
     )
-    births = baby_names.where(F.col("birth_name").isNotNull())
-    pairs = join_small(births, meta, births["birth_name"] == meta["storm_name"])
-    return dense_key(
-        pairs, "storm_baby_name_id", ["baby_name_id", "storm_meta_id"], unique=True
-    ).select(*STORM_BABY_NAMES_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -251,50 +269,68 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
     return read_storm_obs(spark, table_path(folder, "storm_obs"))
 
 
-def state_ref(spark: SparkSession, folder: str) -> DataFrame:
+def baby_names_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The birth-name fact of the name lines in ``folder``."""
+    return build_baby_names_fact(_lines(spark, folder))
+
+
+def named_storms_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned observations of named storms in ``folder``."""
+    return build_named_storms(_obs(spark, folder))
+
+
+def storm_metadata_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The storm metadata fact, with both dimensions built from the same
+    cleaned observations."""
+    named = named_storms_of(spark, folder)
+    return build_storm_metadata_fact(
+        named, build_storm_severity_dim(named), build_storm_location_dim(named)
+    )
+
+
+def _kept(df: DataFrame, name: str, store: str | None) -> DataFrame:
+    """``df`` as the table ``name`` in the folder ``store`` (a new one by default)."""
+    return replace_table(df, f"{(store or work_dir(df.sparkSession, name)).rstrip('/')}/{name}")
+
+
+# Each job below writes its table to the folder ``store``, replacing any
+# earlier copy, and returns the written table.
+
+
+def state_ref(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The state reference table."""
-    return build_state_ref(_states(spark, folder))
+    return _kept(build_state_ref(_states(spark, folder)), "state_ref", store)
 
 
-def baby_names_fact(spark: SparkSession, folder: str) -> DataFrame:
+def baby_names_fact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The birth-name fact table."""
-    return build_baby_names_fact(_lines(spark, folder))
+    return _kept(baby_names_of(spark, folder), "baby_names_fact", store)
 
 
-def named_storms(spark: SparkSession, folder: str) -> DataFrame:
+def named_storms(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Cleaned observations of named storms."""
-    return build_named_storms(_obs(spark, folder))
+    return _kept(named_storms_of(spark, folder), "named_storms", store)
 
 
-def wind_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """The wind-scale reference table (fixed; ``folder`` is not read)."""
-    return wind_scale_ref(spark)
-
-
-def storm_location_dim(spark: SparkSession, folder: str) -> DataFrame:
+def storm_location_dim(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The storm location dimension."""
-    return build_storm_location_dim(named_storms(spark, folder))
+    return _kept(build_storm_location_dim(named_storms_of(spark, folder)), "storm_location_dim", store)
 
 
-def storm_severity_dim(spark: SparkSession, folder: str) -> DataFrame:
+def storm_severity_dim(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The storm severity dimension."""
-    return build_storm_severity_dim(named_storms(spark, folder))
+    return _kept(build_storm_severity_dim(named_storms_of(spark, folder)), "storm_severity_dim", store)
 
 
-def storm_metadata_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The storm metadata fact, with both dimensions built from the same
-    cleaned observations."""
-    named = named_storms(spark, folder)
-    return build_storm_metadata_fact(
-        named, build_storm_severity_dim(named), build_storm_location_dim(named)
-    )
+def storm_metadata_fact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The storm metadata fact."""
+    return _kept(storm_metadata_of(spark, folder), "storm_metadata_fact", store)
 
 
-def storm_baby_names_fact(spark: SparkSession, folder: str) -> DataFrame:
+def storm_baby_names_fact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Storm metadata rows paired with birth rows of the same name."""
-    return build_storm_baby_names_fact(
-        baby_names_fact(spark, folder), storm_metadata_fact(spark, folder)
-    )
+    pairs = build_storm_baby_names_fact(baby_names_of(spark, folder), storm_metadata_of(spark, folder))
+    return _kept(pairs, "storm_baby_names_fact", store)
 
 
 # --------------------------------------------------------------------------

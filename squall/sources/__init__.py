@@ -8,7 +8,7 @@ from squall.sources.raw import (
     read_storm_obs,
     table_path,
 )
-from squall.sources.sinks import read_table, write_table
+from squall.sources.sinks import read_table, replace_table, write_table
 from squall.sources.workspace import work_dir
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "read_states",
     "read_storm_obs",
     "read_table",
+    "replace_table",
     "table_path",
     "work_dir",
     "write_table",

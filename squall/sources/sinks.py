@@ -29,6 +29,12 @@ def write_table(
     writer.save(path)
 
 
+def replace_table(df: DataFrame, path: str, *, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to ``path``, replacing any earlier copy, and read it back."""
+    write_table(df, path, fmt=fmt)
+    return read_table(df.sparkSession, path, fmt=fmt, schema=df.schema)
+
+
 def read_table(spark: SparkSession, path: str, *, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a table written by ``write_table``."""
     reader = spark.read.format(fmt)

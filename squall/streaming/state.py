@@ -113,34 +113,37 @@ def fix_counts_6h_stream(spark, source, table_path, checkpoint_path, *, glob=Non
     return _run_complete(fix_counts_6h_aggregate(obs), table_path, checkpoint_path, available_now)
 
 
-def _run_landed(spark: SparkSession, folder: str, name: str, start) -> DataFrame:
-    base = work_dir(spark, name)
+def _run_landed(spark: SparkSession, folder: str, name: str, start, store: str | None) -> DataFrame:
+    """Run a stream over what has arrived and read its table.  Table and
+    progress are in the folder ``store`` (by default a new one), so a later run
+    with the same folder goes on from there."""
+    base = store or work_dir(spark, name)
     table = os.path.join(base, "table")
     q = start(spark, landed_stream(folder, "storm_obs"), table, os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return read_table(spark, table)
 
 
-def stream_storm_peak_wind(spark: SparkSession, folder: str) -> DataFrame:
+def stream_storm_peak_wind(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Run the peak-wind stream over the landed observations and read the
     final table."""
-    return _run_landed(spark, folder, "storm_peak_wind", peak_wind_stream).select(
+    return _run_landed(spark, folder, "storm_peak_wind", peak_wind_stream, store).select(
         "storm_id", "peak_wind", "last_received", "observations"
     )
 
 
-def stream_hurricane_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hurricane_alerts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Run the hurricane-alert stream over the landed observations and read
     the final table."""
-    return _run_landed(spark, folder, "hurricane_alerts", hurricane_alerts_stream).select(
+    return _run_landed(spark, folder, "hurricane_alerts", hurricane_alerts_stream, store).select(
         "storm_id", "alert_time", "wind", "received_at"
     )
 
 
-def stream_fix_counts_6h(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fix_counts_6h(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Run the six-hour window count stream over the landed observations and
     read the final table."""
-    return _run_landed(spark, folder, "fix_counts_6h", fix_counts_6h_stream).select(
+    return _run_landed(spark, folder, "fix_counts_6h", fix_counts_6h_stream, store).select(
         "basin", "window_start", "observations", "late_rows"
     )
 

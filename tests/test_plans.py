@@ -19,7 +19,7 @@ def test_no_python_udfs(spark):
     for df in [
         names.name_births_by_year(spark, folder),
         storms.storm_summary(spark, folder),
-        warehouse.named_storms(spark, folder),
+        warehouse.named_storms_of(spark, folder),
     ]:
         p = plan_of(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
@@ -38,13 +38,13 @@ def test_scan_reads_only_needed_columns(spark):
 def test_pairing_broadcasts_the_storm_side(spark):
     folder = sf_dir("sf0.001")
     pairs = build_storm_baby_names_fact(
-        warehouse.baby_names_fact(spark, folder), warehouse.storm_metadata_fact(spark, folder)
+        warehouse.baby_names_of(spark, folder), warehouse.storm_metadata_of(spark, folder)
     )
     assert "BroadcastHashJoin" in plan_of(pairs)
 
 
 def test_keys_avoid_single_partition_over_rows(spark):
-    p = plan_of(warehouse.baby_names_fact(spark, sf_dir("sf0.001")))
+    p = plan_of(warehouse.baby_names_of(spark, sf_dir("sf0.001")))
     # The only single-partition step is the per-partition offsets table.
     assert p.count("SinglePartition") <= 1
 
