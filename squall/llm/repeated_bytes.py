@@ -33,12 +33,15 @@ class RunLengthIndex:
         length = np.diff(np.append(start, len(transform)))
         head = transform[start]
         by_head = np.argsort(head, kind="stable")
-        self.rows = len(transform) + 1
-        self.keys = head[by_head] * self.rows + start[by_head]
-        self.head, self.start, self.length = head[by_head], start[by_head], length[by_head]
-        self.target = np.append(0, np.cumsum(self.length))
+        # Narrow numbers where they hold all keys: the search waits for memory.
+        self.kind = np.int32 if 257 * (len(transform) + 2) < 1 << 31 else np.int64
+        self.rows = self.kind(len(transform) + 1)
+        self.head, self.start, self.length = (x[by_head].astype(self.kind) for x in (head, start, length))
+        self.keys = self.head * self.rows + self.start
+        self.target = np.append(0, np.cumsum(self.length)).astype(self.kind)
 
     def step(self, symbol: np.ndarray, row: np.ndarray) -> np.ndarray:
+        symbol, row = symbol.astype(self.kind, copy=False), row.astype(self.kind, copy=False)
         after = np.searchsorted(self.keys, symbol * self.rows + row)
         run = np.maximum(after - 1, 0)
         inside = np.minimum(row - self.start[run], self.length[run])
