@@ -11,7 +11,9 @@ sequence is closed.
 Pieces are spread at random over groups of about ``GROUP_PIECES``, which are
 packed side by side.  The number of groups grows with the input; each wastes
 at most the free space of the sequences that are open at its end.  Within a
-group, longer pieces come first, so the short ones fill the gaps.
+group, pieces come in a seeded random order, so open sequences meet short and
+long pieces at all times.  Longest first would close most of them before the
+short pieces that fit arrive.
 """
 
 from __future__ import annotations
@@ -219,14 +221,15 @@ def pack_pieces(
     on the rows, not on their order or on retried tasks."""
     groups = max(1, -(-pieces.count() // group_pieces))
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
+    dealt = dealt.withColumn("turn", F.xxhash64(F.lit("turn"), "id", "piece", "ids_crc32"))
 
     def run(table: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")]
+        order = [("turn", "ascending"), ("length", "ascending"), ("id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")]
         table = table.take(pc.sort_indices(table, order))
         sequence, offset = best_fit(table.column("length").to_pylist(), length, open_sequences)
         first = table.column("group")[0].as_py() << 32
         table = table.append_column("sequence_id", pa.array(np.array(sequence, np.int64) + first))
-        return table.append_column("offset", pa.array(offset, pa.int64())).drop_columns(["group"])
+        return table.append_column("offset", pa.array(offset, pa.int64())).drop_columns(["group", "turn"])
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in pieces.schema)
     return dealt.groupBy("group").applyInArrow(run, f"{fields}, sequence_id bigint, offset bigint")

@@ -203,6 +203,14 @@ def test_packing_round_trip(docs, texts):
     assert all(len(x) <= 64 for x in sequences.values()) and len(sequences) <= 1.05 * total / 64 + 1
 
 
+def test_large_group_is_packed_densely(spark):
+    length = "CASE WHEN id % 10 < 3 THEN 2048 ELSE 1 + pmod(xxhash64(id), 30) * pmod(xxhash64(id, 1), 60) END"
+    pieces = spark.range(40_000).selectExpr("id", "0 AS piece", f"CAST({length} AS bigint) AS length", "id AS ids_crc32")
+    got = packing.pack_pieces(pieces).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    total = sum(r["sum(length)"] for r in got)
+    assert max(r["sum(length)"] for r in got) <= 2048 and len(got) <= 1.02 * total / 2048
+
+
 def test_shards_match_the_mixture(spark):
     rows = spark.range(1000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 100 <> 1 THEN concat('s', id % 4) END AS source")
     got = sharding.interleave(rows, 7, "source", ["id"]).collect()
