@@ -44,8 +44,17 @@ ALPHABETS = [
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CAPITALISED = r"\p{Lu}[\p{L}'-]+"
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Señora?)\.? "
+# A key word that a secret follows, up to the value or its opening quote.
+_SECRET_WORD = (
+    r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?"
+    r"|(?:api|access|account|auth|private|secret|signing|encryption)[ _-]?key)"
+)
+_ASSIGNED = rf"{_SECRET_WORD}[\"']?[ \t]{{0,20}}[:=]{{1,2}}>?[ \t]{{0,20}}"
 PATTERNS = {
-    "secret": r"(?<=password=)[^\s,;]+|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
+    # The first look back is short and rules out nearly all places.
+    "secret": rf"(?<=[:=> \t\"'])(?<=[:=>][ \t]{{0,20}}[\"']?)(?<={_ASSIGNED}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]+|(?<=')[^'\r\n]+|(?<![\"'])[^\s,;\"':=>][^\s,;]*)"
+    r"|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "network": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -57,7 +66,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these has none of the above.
-HINT = rf"\d|@|password=|{_TITLES}|\b(?:{'|'.join(FEMALE + MALE)}) \p{{Lu}}"
+HINT = rf"\d|@|{_ASSIGNED}|{_TITLES}|\b(?:{'|'.join(FEMALE + MALE)}) \p{{Lu}}"
 
 
 def _moved(value: Column, key: str) -> Column:

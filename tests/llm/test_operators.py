@@ -165,6 +165,21 @@ def test_surrogates_keep_form_and_identity(spark):
     assert privacy.surrogate_collisions(many, "key").isEmpty()
 
 
+def test_no_secret_is_left_after_a_key_word(spark):
+    # All secrets are made up for this test.
+    secrets = ["04dbebab91ab85687d33eeaaf9ac699e1188f962", "hunterxyz", "Zq-w/Rt+uvb=="]
+    words = ["token", "TOKEN", "auth_token", "Secret", "client_secret", "api_key", "API-Key", "apikey", "password", "PASSWORD", "access key"]
+    forms = ["{}={}", '{} = "{}"', "{}: {}", "{}='{}'", '"{}": "{}"', "'{}' => '{}'", "{}\t:=  {}"]
+    texts = [(form.format(word, secret), secret) for form in forms for word in words for secret in secrets]
+    rows = [(f"before {text} after", secret) for text, secret in texts]
+    rows += [('password="two words, one secret"', "two words, one secret")]
+    got = privacy.with_surrogates(spark.createDataFrame(rows, "text string, secret string"), "key", count_col="n").collect()
+    assert len(got) == len(rows) and [r for r in got if r.secret in r.text or r.n != 1] == []
+    assert all(r.text.startswith("before ") and r.text.endswith(" after") for r in got[:-1])
+    plain = spark.createDataFrame([("The token was lost; max_tokens is a setting, and secrets stay.",)], "text string")
+    assert privacy.with_surrogates(plain, "key").first().text == plain.first().text
+
+
 def test_licenses(spark):
     assert licenses.keyword_gaps(licenses.NOTICES) == []
     rows = [(k, "some words before it\n" * 3 + text + "\nand after") for k, (_, text) in enumerate(licenses.NOTICES)]
