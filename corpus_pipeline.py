@@ -25,23 +25,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return judged.where("accepted").select(*columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    keep = groups.where("id = group").select(F.col("id").alias("_id")).distinct()
-    kept = docs.join(keep, F.col("doc_id") == F.col("_id"), "left_semi")
-    return kept.dropDuplicates(["doc_id"]) if _repeated_ids(docs) else kept
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The same rows with a key of their own in ``_row``, as ids can be null or
+    repeated.  They are written first, so a row has one key in every scan."""
+    path = work_dir(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _repeated_ids(docs: DataFrame) -> bool:
-    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each near-duplicate group: the one with the smallest
+    id, or any one if no document of the group has an id."""
+    rows = with_row_keys(spark, docs)
+    ranked = rows.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row")))
+    groups = near_duplicates.near_duplicate_groups(ranked, "_rank", shingle_words=3, max_bits=2)
+    keep = groups.where("id.row = group.row").select(F.col("id.row").alias("_row"))
+    return rows.join(keep, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     items = spark.read.parquet(table_path(folder, "benchmark"))
-    found = decontamination.contamination(docs, items).where(decontamination.is_contaminated())
-    return docs.join(found.select(F.col("id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    rows = with_row_keys(spark, docs)
+    found = decontamination.contamination(rows, items, "_row").where(decontamination.is_contaminated())
+    return rows.join(found.select(F.col("id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

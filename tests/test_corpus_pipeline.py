@@ -1,0 +1,31 @@
+"""Stages of the corpus pipeline on rows with null and repeated ids."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+
+def made_up_text(seed: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60))
+
+
+def test_near_duplicates_keep_one_row_of_each_group(spark):
+    a, b, c, d, e = map(made_up_text, range(5))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (9, e), (8, e), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in got.collect()]
+    assert len(kept) == 5 and set(kept) == {(None, a), (None, b), (7, c), (7, d), (8, e)}
+
+
+def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark, tmp_path):
+    a, b, c, d = map(made_up_text, range(4))
+    items = spark.createDataFrame([(1, a), (2, c)], "item_id bigint, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, a), (None, b), (7, c), (7, d)], "doc_id bigint, text string")
+    got = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(None, b), (7, d)} and len(got) == 2
