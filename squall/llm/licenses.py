@@ -27,6 +27,8 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 BANDS = 48
 KEYWORDS = ["licen", "copyright", "public domain", "permission", "software", "binary forms"]
+# Shingles ignore what stands between words, line breaks included, and so does this.
+HINT = "|".join(KEYWORDS).replace(" ", r"[^\p{L}\p{N}]+")
 
 # Usual notices by SPDX name, as they stand in source files and on web pages.
 NOTICES = [
@@ -119,7 +121,7 @@ def find_licenses(
     spark = docs.sparkSession
     table = notice_table(spark, NOTICES if notices is None else notices)
     classes = sorted(r[0] for r in table.select("class").distinct().collect())
-    hint = F.lower(text_col).rlike("|".join(KEYWORDS))
+    hint = F.lower(text_col).rlike(HINT)
     rows = docs.where(hint).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), shingles(text_col).alias("own"))
     cuts = F.flatten(F.array(*[windows("own", size) for size in classes]))
     cut = rows.where("size(own) > 0").select("id", "text_hash", F.explode(cuts).alias("cut")).select("id", "text_hash", "cut.*")

@@ -191,6 +191,17 @@ def test_licenses(spark):
     assert not {100, 101, 102} & set(got)
 
 
+def test_licenses_wrapped_at_any_word(spark):
+    wrapped = []
+    for name, text in licenses.NOTICES:
+        words = text.split()
+        wrapped += [(name, " ".join(words[:k]) + "\n * " + " ".join(words[k:])) for k in range(1, len(words))]
+    rows = [(k, text) for k, (_, text) in enumerate(wrapped)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    got = {(r["id"], r.license) for r in found}
+    assert [x for k, x in enumerate(wrapped) if (k, x[0]) not in got] == []
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"aa": "ka lo mi tu re".split(), "bb": "shr elk und ost ij".split()}
