@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 CONTAINMENT = 0.8
 BANDS = 48
-KEYWORDS = ["licen", "copyright", "public domain", "permission", "software", "binary forms"]
+KEYWORDS = ["licen", "copyright", "public domain", "permission", "software", "binary forms", "creative"]
 # Shingles ignore what stands between words, line breaks included, and so does this.
 HINT = "|".join(KEYWORDS).replace(" ", r"[^\p{L}\p{N}]+")
 
@@ -57,8 +57,54 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("Proprietary", "Copyright. All rights reserved. No part may be copied without permission."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
 ]
 
+# Kind, version and date of the GNU licences: the title of each and its file header.
+for _name, _kind, _version, _date in [
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]:
+    NOTICES += [
+        (_name, f"GNU {_kind} Public License Version {_version}, {_date}"),
+        (
+            _name,
+            "is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {_kind} Public License as published by the Free Software Foundation, either version {_version} "
+            "of the License, or (at your option) any later version.",
+        ),
+    ]
+
+# The long names of the Creative Commons licences.
+for _short, _long in [
+    ("BY", ""),
+    ("BY-SA", "-ShareAlike"),
+    ("BY-ND", "-NoDerivatives"),
+    ("BY-NC", "-NonCommercial"),
+    ("BY-NC-SA", "-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "-NonCommercial-NoDerivatives"),
+]:
+    NOTICES += [
+        (f"CC-{_short}-4.0", f"Creative Commons Attribution{_long} 4.0 International"),
+        (f"CC-{_short}-3.0", f"Creative Commons Attribution{_long.replace('Derivatives', 'Derivs')} 3.0 Unported"),
+    ]
+
 
 def shingles(text: str) -> Column:
     """Hashes of the five-word shingles of a text, in order and in lower case.
@@ -135,7 +181,9 @@ def find_licenses(
         .groupBy("id", "text_hash", "license")
         .agg(F.max("containment").alias("containment"))
     )
-    # Versions of a licence differ in few words; the best match names the version.
-    family = Window.partitionBy("id", "text_hash", F.substring_index("license", "-", 1))
+    # Versions of a licence differ in few words, and so do the GNU licences; the
+    # best match names the version.
+    kind = F.regexp_replace(F.substring_index("license", "-", 1), "^[AL]GPL$", "GPL")
+    family = Window.partitionBy("id", "text_hash", kind)
     best = found.withColumn("best", F.max("containment").over(family))
     return best.where("containment = best").select("id", "license", "containment")

@@ -191,6 +191,31 @@ def test_licenses(spark):
     assert not {100, 101, 102} & set(got)
 
 
+def test_licenses_in_their_published_wording(spark):
+    header = (
+        "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as "
+        "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n"
+    )
+    published = [
+        ("GPL-3.0", header.format("program", ":", "General", ",", "3")),
+        ("GPL-2.0", header.format("program", ";", "General", ";", "2")),
+        ("LGPL-2.1", header.format("library", ";", "Lesser General", ";", "2.1")),
+        ("AGPL-3.0", header.format("program", ":", "Affero General", ",", "3")),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc."),
+        ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc."),
+        ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation"),
+        ("CC-BY-SA-4.0", "Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License"),
+        (
+            "ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+            "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        ),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(published)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["id"], r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(published)]
+
+
 def test_licenses_wrapped_at_any_word(spark):
     wrapped = []
     for name, text in licenses.NOTICES:
