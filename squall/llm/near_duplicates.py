@@ -1,4 +1,4 @@
-"""SimHash near-duplicates, found with a table of distances to references.
+"""SimHash near-duplicates, found with blocks of fingerprint bits.
 
 Every text gets a 64-bit fingerprint from its word shingles.  Two texts are
 linked when their fingerprints differ in at most ``max_bits`` bits, and
@@ -7,7 +7,9 @@ linked texts form a group.
 The search works on distinct fingerprints, so copies cost nothing.  Each
 fingerprint has a row of Hamming distances to 65 reference fingerprints,
 where each reference has one more bit set than the one before.  The step
-between two neighbouring distances depends on one bit only.  Cut into
+between two neighbouring distances is therefore one bit of the fingerprint, and
+a join on steps is a join on blocks of bits: the distances select no candidates
+by themselves.  Blocks are used because no near pair escapes them.  Cut into
 ``max_bits + 2`` blocks of bits, two near fingerprints therefore agree in all
 steps of at least two blocks, and a join on the steps of each two blocks
 brings every near pair together.  A pair whose distances to any reference
