@@ -1,6 +1,10 @@
-"""Command line: build the warehouse, or run one job and write its result.
+"""Command line: land deliveries, build or extend the warehouse, or run one job.
 
+    python -m squall land --states S --name-lines N --storm-obs O --out FOLDER
     python -m squall warehouse --states S --name-lines N --storm-obs O --out ROOT [--format csv]
+    python -m squall load --states S --name-lines N --storm-obs O --out ROOT
+    python -m squall load --storm-obs O --out ROOT
+    python -m squall best-track --text PATH --out PATH
     python -m squall run JOB --inputs FOLDER --out PATH [--store FOLDER]
     python -m squall list
 
@@ -27,6 +31,17 @@ def main(argv: list[str] | None = None) -> int:
     wh.add_argument("--storm-obs", required=True, help="storm CSV with a header or a Parquet table")
     wh.add_argument("--out", required=True, help="output root; each table is a folder under it")
     wh.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    land = sub.add_parser("land", help="land delivered files as the tables that jobs read")
+    for name in ("--states", "--name-lines", "--storm-obs", "--out"):
+        land.add_argument(name, required=True)
+    load = sub.add_parser("load", help="start a warehouse with lasting keys, or add observations to it")
+    load.add_argument("--states", help="only for the first load")
+    load.add_argument("--name-lines", help="only for the first load")
+    load.add_argument("--storm-obs", required=True)
+    load.add_argument("--out", required=True, help="root of the warehouse")
+    track = sub.add_parser("best-track", help="read best-track text into flat observations")
+    track.add_argument("--text", required=True)
+    track.add_argument("--out", required=True)
     run = sub.add_parser("run", help="run one job over landed inputs and write its result")
     run.add_argument("job")
     run.add_argument("--inputs", required=True, help="folder of landed Parquet inputs")
@@ -51,6 +66,26 @@ def main(argv: list[str] | None = None) -> int:
         report = build_warehouse(spark, args.states, args.name_lines, args.storm_obs, args.out, fmt=args.format)
         report.show(truncate=False)
         return 0
+    if args.command == "land":
+        from squall.plans.landing import land_deliveries
+
+        land_deliveries(spark, args.states, args.name_lines, args.storm_obs, args.out).show(50, truncate=False)
+        return 0
+    if args.command == "load":
+        from squall.plans.refresh import add_observations, start_warehouse
+        from squall.sources import read_name_lines, read_states, read_storm_obs
+
+        obs = read_storm_obs(spark, args.storm_obs)
+        if args.states and args.name_lines:
+            start_warehouse(spark, args.out, read_states(spark, args.states), read_name_lines(spark, args.name_lines), obs)
+        else:
+            add_observations(spark, args.out, obs)
+        return 0
+    if args.command == "best-track":
+        from squall.plans.best_track import load_best_track
+
+        load_best_track(spark, args.text, args.out)
+        return 0
     from squall.sources import write_table
 
     if args.job not in JOBS:

@@ -20,6 +20,10 @@ TIME_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 LATITUDE_PATTERN = r"^([0-9]+(\.[0-9]+)?)([NS])\z"
 LONGITUDE_PATTERN = r"^([0-9]+(\.[0-9]+)?)([EW])\z"
 
+# Positions as a track must give them: degrees with exactly one decimal.
+ONE_DECIMAL_LATITUDE = r"^[0-9]+\.[0-9][NS]\z"
+ONE_DECIMAL_LONGITUDE = r"^[0-9]+\.[0-9][EW]\z"
+
 EARTH_RADIUS_KM = 6371.0
 
 # Saffir-Simpson hurricane wind scale in knots: (category, lowest, highest).

@@ -1,20 +1,33 @@
 """Registry of the jobs that run over a folder of landed inputs.
 
 Each job takes ``(spark, folder)``, where ``folder`` holds
-``states.parquet``, ``name_lines.parquet`` and ``storm_obs.parquet``, and
-returns its result as a DataFrame.
+``states.parquet``, ``name_lines.parquet`` and ``storm_obs.parquet`` or names the
+path of each delivered input (see ``table_path``), and returns its result as a
+DataFrame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squall.plans import approx, build, links, models, names, quality, storms, warehouse
+from squall.plans import (
+    approx,
+    build,
+    history,
+    hourly,
+    links,
+    models,
+    names,
+    quality,
+    spelling,
+    storms,
+    warehouse,
+)
 from squall.streaming import ingest, state
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[[SparkSession, str | Mapping[str, str]], DataFrame]
 
 JOBS: dict[str, Job] = {
     # Warehouse tables and their build.
@@ -45,6 +58,8 @@ JOBS: dict[str, Job] = {
     "storm_wind_category": storms.storm_wind_category,
     "category_mismatch_report": storms.category_mismatch_report,
     "storm_summary": storms.storm_summary,
+    "storm_summary_history": history.storm_summary_history,
+    "storm_tracks_hourly": hourly.storm_tracks_hourly,
     "storm_track_length": storms.storm_track_length,
     "storm_speed_by_latitude": storms.storm_speed_by_latitude,
     "rapid_intensification": storms.rapid_intensification,
@@ -62,6 +77,7 @@ JOBS: dict[str, Job] = {
     "storm_energy_by_basin_year": storms.storm_energy_by_basin_year,
     "storm_energy_by_storm": storms.storm_energy_by_storm,
     # Birth-name analytics.
+    "birth_counts_merge": names.birth_counts_merge,
     "name_births_by_year": names.name_births_by_year,
     "name_rank_by_year": names.name_rank_by_year,
     "top_names_by_state_year": names.top_names_by_state_year,
@@ -79,6 +95,8 @@ JOBS: dict[str, Job] = {
     "storm_name_births_in_hit_states": links.storm_name_births_in_hit_states,
     "storm_births_same_state_year": links.storm_births_same_state_year,
     "name_first_year_after_storm": links.name_first_year_after_storm,
+    "name_births_after_landfall_by_state": links.name_births_after_landfall_by_state,
+    "storm_name_spelling_variants": spelling.storm_name_spelling_variants,
     "storm_names_without_births": links.storm_names_without_births,
     "storm_name_birth_totals": links.storm_name_birth_totals,
     # Approximate aggregates.

@@ -54,35 +54,24 @@ BUILD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def build_warehouse(
-    spark: SparkSession,
-    states_path: str,
-    name_lines_path: str,
-    storm_obs_path: str,
-    out_root: str,
-    *,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Build the eight tables from the three raw inputs and write them under
-    ``out_root``.  Returns one row per table with the row count read back
-    from the written table."""
+def write_warehouse(
+    states: DataFrame, name_lines: DataFrame, storm_obs: DataFrame, out_root: str, *, fmt: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Build the eight tables from the three inputs, write them under
+    ``out_root`` and return the written tables by name."""
     out = out_root.rstrip("/")
 
     def path(name: str) -> str:
         return f"{out}/{name}"
 
     written: dict[str, DataFrame] = {}
-    written["state_ref"] = replace_table(
-        build_state_ref(read_states(spark, states_path)), path("state_ref"), fmt=fmt
-    )
+    written["state_ref"] = replace_table(build_state_ref(states), path("state_ref"), fmt=fmt)
     written["baby_names_fact"] = replace_table(
-        build_baby_names_fact(read_name_lines(spark, name_lines_path)), path("baby_names_fact"), fmt=fmt
-    )
-    named = replace_table(
-        build_named_storms(read_storm_obs(spark, storm_obs_path)), path("named_storms"), fmt=fmt
+        build_baby_names_fact(name_lines), path("baby_names_fact"), fmt=fmt
     )
+    named = replace_table(build_named_storms(storm_obs), path("named_storms"), fmt=fmt)
     written["named_storms"] = named
-    written["wind_scale_ref"] = replace_table(wind_scale_ref(spark), path("wind_scale_ref"), fmt=fmt)
+    written["wind_scale_ref"] = replace_table(wind_scale_ref(states.sparkSession), path("wind_scale_ref"), fmt=fmt)
     location = replace_table(build_storm_location_dim(named), path("storm_location_dim"), fmt=fmt)
     severity = replace_table(build_storm_severity_dim(named), path("storm_severity_dim"), fmt=fmt)
     written["storm_location_dim"] = location
@@ -96,6 +85,28 @@ def build_warehouse(
         path("storm_baby_names_fact"),
         fmt=fmt,
     )
+    return written
+
+
+def build_warehouse(
+    spark: SparkSession,
+    states_path: str,
+    name_lines_path: str,
+    storm_obs_path: str,
+    out_root: str,
+    *,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Build the eight tables from the three raw inputs and write them under
+    ``out_root``.  Returns one row per table with the row count read back
+    from the written table."""
+    written = write_warehouse(
+        read_states(spark, states_path),
+        read_name_lines(spark, name_lines_path),
+        read_storm_obs(spark, storm_obs_path),
+        out_root,
+        fmt=fmt,
+    )
     counts = [(name, written[name].count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)
 

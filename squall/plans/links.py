@@ -18,7 +18,9 @@ from squall.operators import join_small
 from squall.plans.names import VALID_BIRTHS_SQL, births_of, national_births
 from squall.plans.storms import (
     FIXES_SQL,
+    STORM_LANDFALLS_SQL,
     STORM_SUMMARY_SQL,
+    build_storm_landfalls,
     build_storm_summary,
     fixes_of,
 )
@@ -157,6 +159,51 @@ def build_name_first_year_after_storm(fixes: DataFrame, summary: DataFrame, birt
     )
 
 
+# Years before and after a landfall for which births are listed.
+YEARS_AROUND_LANDFALL = 5
+
+
+def build_name_births_after_landfall(landfalls: DataFrame, births: DataFrame) -> DataFrame:
+    """Births of a storm's name in each state it made landfall in, and in all other
+    places, for every year around the first landfall there.
+
+    The rows of the result are made first, one per year whether or not anyone was
+    given the name, and look up the births of the name by year.
+    """
+    first = (
+        landfalls.where(F.col("storm_name").isNotNull() & F.col("state_code").isNotNull())
+        .groupBy("storm_id", "state_code", "storm_name")
+        .agg(F.year(F.min("fix_time")).alias("landfall_year"))
+    )
+    years = F.sequence(F.lit(-YEARS_AROUND_LANDFALL), F.lit(YEARS_AROUND_LANDFALL))
+    grid = first.withColumn("years_after", F.explode(years)).withColumn(
+        "birth_year", F.col("landfall_year") + F.col("years_after")
+    )
+    by_state = (
+        _births_of_names(births, first.select("storm_name"))
+        .groupBy(F.col("birth_name").alias("storm_name"), "birth_year", "birth_state_code")
+        .agg(F.sum(F.col("popularity").cast("long")).alias("births"))
+    )
+    national = by_state.groupBy("storm_name", "birth_year").agg(F.sum("births").alias("_all"))
+    own = by_state.select("storm_name", "birth_year", F.col("birth_state_code").alias("state_code"), F.col("births").alias("_own"))
+    zero = F.lit(0).cast("long")
+    here = F.coalesce("_own", zero)
+    return (
+        grid.join(national, ["storm_name", "birth_year"], "left")
+        .join(own, ["storm_name", "birth_year", "state_code"], "left")
+        .select(
+            "storm_id",
+            "state_code",
+            "years_after",
+            "storm_name",
+            "landfall_year",
+            "birth_year",
+            here.alias("births_in_state"),
+            (F.coalesce("_all", zero) - here).alias("births_elsewhere"),
+        )
+    )
+
+
 def build_storm_births_same_state_year(metadata: DataFrame, baby_names: DataFrame) -> DataFrame:
     """Storm metadata rows paired with birth rows of the same name, state
     and year (all non-NULL and exact)."""
@@ -242,6 +289,13 @@ def name_first_year_after_storm(spark: SparkSession, folder: str) -> DataFrame:
     return build_name_first_year_after_storm(fixes, build_storm_summary(fixes), births_of(spark, folder))
 
 
+def name_births_after_landfall_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Births of storm names around their landfalls, by state."""
+    fixes = fixes_of(spark, folder)
+    landfalls = build_storm_landfalls(fixes, build_storm_summary(fixes))
+    return build_name_births_after_landfall(landfalls, births_of(spark, folder))
+
+
 def storm_births_same_state_year(spark: SparkSession, folder: str) -> DataFrame:
     return build_storm_births_same_state_year(storm_metadata_of(spark, folder), baby_names_of(spark, folder))
 
@@ -350,3 +404,17 @@ FROM h JOIN fy ON fy.birth_state_code = h.state_code AND fy.birth_name = h.storm
 JOIN y ON y.birth_state_code = fy.birth_state_code AND y.birth_name = fy.birth_name
       AND y.birth_year = fy.first_year
 """
+
+NAME_BIRTHS_AFTER_LANDFALL_BY_STATE_SQL = f"""
+WITH l AS (SELECT storm_id, state_code, storm_name, CAST(min(year(fix_time)) AS INTEGER) AS landfall_year
+           FROM ({STORM_LANDFALLS_SQL}) f WHERE storm_name IS NOT NULL AND state_code IS NOT NULL
+           GROUP BY storm_id, state_code, storm_name),
+g AS (SELECT *, CAST(unnest(range(-5, 6)) AS INTEGER) AS years_after FROM l),
+b AS (SELECT birth_name, birth_year, birth_state_code, sum(popularity) AS n FROM ({VALID_BIRTHS_SQL}) v GROUP BY ALL)
+SELECT g.storm_id, g.state_code, g.years_after, g.storm_name, g.landfall_year,
+       g.landfall_year + g.years_after AS birth_year,
+       CAST(coalesce(sum(n) FILTER (b.birth_state_code = g.state_code), 0) AS BIGINT) AS births_in_state,
+       CAST(coalesce(sum(n) FILTER (b.birth_state_code IS DISTINCT FROM g.state_code), 0) AS BIGINT) AS births_elsewhere
+FROM g LEFT JOIN b ON b.birth_name = g.storm_name AND b.birth_year = g.landfall_year + g.years_after
+GROUP BY ALL
+"""

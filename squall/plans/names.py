@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from squall.operators import join_small, linear_fit, top_n_with_ties
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
-from squall.sources import read_name_lines, read_states, table_path
+from squall.sources import read_name_lines, read_states, replace_table, table_path, work_dir
 
 
 def valid_births(parsed: DataFrame) -> DataFrame:
@@ -40,6 +40,26 @@ def births_of(spark: SparkSession, folder: str) -> DataFrame:
     return valid_births(parse_name_lines(read_name_lines(spark, table_path(folder, "name_lines"))))
 
 
+def build_birth_counts(births: DataFrame) -> DataFrame:
+    """One row per state, gender, year and name with its births, from lines that
+    carry ``file_name``.
+
+    Lines of one file that agree in all parsed fields are repeats, and one of them
+    counts.  The same line in another file is another batch and counts too.
+    """
+    key = ["birth_state_code", "gender", "birth_year", "birth_name"]
+    copies = births.groupBy("file_name", *key, "popularity").agg(F.count(F.lit(1)).alias("_copies"))
+    by_file = copies.groupBy("file_name", *key).agg(
+        _sum_births().alias("births"), F.count(F.lit(1)).alias("lines"), F.sum(F.col("_copies") - 1).alias("repeats")
+    )
+    return by_file.groupBy(*key).agg(
+        F.sum("births").alias("births"),
+        F.sum("lines").alias("lines"),
+        F.sum("repeats").alias("repeats"),
+        F.count(F.lit(1)).alias("files"),
+    )
+
+
 def _sum_births(c: str = "popularity"):
     return F.sum(F.col(c).cast("long"))
 
@@ -260,6 +280,13 @@ def build_name_state_spread(births: DataFrame, states: DataFrame) -> DataFrame:
 # Jobs over a folder of landed inputs.
 
 
+def birth_counts_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Birth counts without repeated lines, written as the table ``birth_counts``
+    in the folder ``store`` (by default a new one)."""
+    root = (store or work_dir(spark, "birth-counts")).rstrip("/")
+    return replace_table(build_birth_counts(births_of(spark, folder)), f"{root}/birth_counts")
+
+
 def name_births_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return build_name_births_by_year(births_of(spark, folder))
 
@@ -316,6 +343,14 @@ WHERE birth_year IS NOT NULL AND popularity IS NOT NULL
   AND birth_name IS NOT NULL AND birth_name <> ''
 """
 
+BIRTH_COUNTS_MERGE_SQL = f"""
+SELECT birth_state_code, gender, birth_year, birth_name, CAST(sum(popularity) AS BIGINT) AS births,
+       count(*) AS lines, CAST(sum(n - 1) AS BIGINT) AS repeats, count(DISTINCT file_name) AS files
+FROM (SELECT file_name, birth_state_code, gender, birth_year, birth_name, popularity, count(*) AS n
+      FROM ({VALID_BIRTHS_SQL}) v GROUP BY ALL) c
+GROUP BY birth_state_code, gender, birth_year, birth_name
+"""
+
 NAME_BIRTHS_BY_YEAR_SQL = f"""
 SELECT birth_name, gender, birth_year, CAST(sum(popularity) AS BIGINT) AS births,
        count(DISTINCT birth_state_code) AS states

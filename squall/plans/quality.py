@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions import blank_to_null, strip_spaces, wind_knots
-from squall.functions.storm import DATE_PATTERN, TIME_PATTERN
+from squall.functions.storm import DATE_PATTERN, ONE_DECIMAL_LATITUDE, ONE_DECIMAL_LONGITUDE, TIME_PATTERN
 from squall.operators import join_small
 from squall.plans import sqltext as S
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
@@ -83,8 +83,8 @@ def check_name_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
         ("field_count", F.size(parts) != 5),
         ("unknown_state", F.col("_known").isNull()),
         ("bad_gender", _fails(part(1).isin("F", "M"))),
-        ("bad_year", _fails(part(2).rlike(r"^[0-9]{4}$"))),
-        ("bad_count", _fails(part(4).rlike(r"^[0-9]*[1-9][0-9]*$"))),
+        ("bad_year", _fails(part(2).rlike(r"^[0-9]{4}\z"))),
+        ("bad_count", _fails(part(4).rlike(r"^[0-9]*[1-9][0-9]*\z"))),
         ("empty_name", part(3).isNull() | (part(3) == "")),
     ]
     return staged.select("file_name", "value", _reasons(rules).alias("reasons"))
@@ -166,15 +166,15 @@ def check_storm_obs(obs: DataFrame, states: DataFrame) -> DataFrame:
         c["storm_date"], F.lit("yyyy-MM-dd")
     ).isNotNull()
     rules = [
-        ("bad_id", _fails(c["storm_id"].rlike(r"^[A-Z]{2}[0-9]{6}$"))),
+        ("bad_id", _fails(c["storm_id"].rlike(r"^[A-Z]{2}[0-9]{6}\z"))),
         ("bad_date", _fails(date_ok)),
         ("bad_time", _fails(c["storm_time"].rlike(TIME_PATTERN))),
         ("bad_wind", wind_knots(c["max_sustained_wind_kt"]).isNull()),
         (
             "bad_position",
-            _fails(c["latitude"].rlike(r"^[0-9]+\.[0-9][NS]$") & c["longitude"].rlike(r"^[0-9]+\.[0-9][EW]$")),
+            _fails(c["latitude"].rlike(ONE_DECIMAL_LATITUDE) & c["longitude"].rlike(ONE_DECIMAL_LONGITUDE)),
         ),
-        ("bad_category", c["category"].isNotNull() & _fails(c["category"].rlike(r"^[1-5]$"))),
+        ("bad_category", c["category"].isNotNull() & _fails(c["category"].rlike(r"^[1-5]\z"))),
         ("unknown_state", c["storm_state_code"].isNotNull() & F.col("_known").isNull()),
     ]
     return staged.select(*STORM_QUARANTINE_COLUMNS, _reasons(rules).alias("reasons"))

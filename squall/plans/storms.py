@@ -14,6 +14,7 @@ when the date and time form a valid fix time.  The per-fix readings are:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -69,8 +70,8 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def build_storm_track(obs: DataFrame) -> DataFrame:
-    """Latest version of each fix.
+def build_storm_track(obs: DataFrame, key: Sequence[str] = TRACK_KEY) -> DataFrame:
+    """Latest version of each fix, or of each ``key``.
 
     Per fix key the row with the greatest ``received_at`` wins; among those,
     the greatest wind text (NULL lowest), then the other fields, so exact
@@ -83,8 +84,8 @@ def build_storm_track(obs: DataFrame) -> DataFrame:
     latest = F.max(
         F.struct(F.col("received_at"), F.col("max_sustained_wind_kt"), *[F.col(c) for c in _TRACK_REST])
     ).alias("_v")
-    g = cleaned.groupBy(*TRACK_KEY).agg(latest)
-    return g.select(*TRACK_KEY, *[F.col(f"_v.{c}").alias(c) for c in TRACK_COLUMNS if c not in TRACK_KEY])
+    g = cleaned.groupBy(*key).agg(latest)
+    return g.select(*key, *[F.col(f"_v.{c}").alias(c) for c in TRACK_COLUMNS if c not in key])
 
 
 def _last_merge(spark: SparkSession, path: str) -> Row | None:

@@ -202,9 +202,7 @@ def build_storm_severity_dim(named: DataFrame) -> DataFrame:
     return dense_key(g, "severity_id", SEVERITY_KEY, unique=True).select(*SEVERITY_COLUMNS)
 
 
-def build_storm_metadata_fact(
-    named: DataFrame, severity: DataFrame, location: DataFrame
-) -> DataFrame:
+def metadata_groups(named: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
     """One row per distinct storm, name, year, severity, location and state.
 
     Observations are first reduced to their distinct key patterns, so the
@@ -217,8 +215,15 @@ def build_storm_metadata_fact(
     ).distinct()
     with_sev = key_lookup(patterns, severity, SEVERITY_KEY, "severity_id")
     with_loc = key_lookup(with_sev, location, LOCATION_KEY, "location_id")
-    g = with_loc.groupBy(*METADATA_KEY).agg(F.max("category").alias("category"))
-    return dense_key(g, "storm_meta_id", METADATA_KEY, unique=True).select(*METADATA_COLUMNS)
+    return with_loc.groupBy(*METADATA_KEY).agg(F.max("category").alias("category"))
+
+
+def build_storm_metadata_fact(
+    named: DataFrame, severity: DataFrame, location: DataFrame
+) -> DataFrame:
+    """The ``metadata_groups``, numbered in the order of their key."""
+    groups = metadata_groups(named, severity, location)
+    return dense_key(groups, "storm_meta_id", METADATA_KEY, unique=True).select(*METADATA_COLUMNS)
 
 
 def build_storm_baby_names_fact(baby_names: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ Nothing is cleaned here; the jobs decide what is valid.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,8 +57,14 @@ _STORM_HEADER_ALIASES = {
 NAME_FILE_GLOB = "*.[tT][xX][tT]"
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of the Parquet table ``name`` in a folder of landed inputs."""
+def table_path(folder: str | Mapping[str, str], name: str) -> str:
+    """Path of the Parquet table ``name`` in a folder of landed inputs.
+
+    Jobs also run on deliveries: instead of the folder they then get the path of
+    each input by table name, such as ``{"states": "in/states.json"}``.
+    """
+    if isinstance(folder, Mapping):
+        return folder[name]
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -105,7 +113,8 @@ def read_storm_obs(spark: SparkSession, path: str) -> DataFrame:
     """Storm observations with every field as text, plus ``received_at``.
 
     A CSV file is read by header name without type inference; fields are
-    matched by name, so column order in the file does not matter.  A missing
+    matched by name, so column order in the file does not matter.  A quote
+    within a quoted field is written twice.  A missing
     ``received_at`` column reads as NULL.
     """
     if _is_parquet(path):
@@ -114,6 +123,7 @@ def read_storm_obs(spark: SparkSession, path: str) -> DataFrame:
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
+            .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(path)
         )

@@ -74,27 +74,27 @@ def ingest_name_lines_stream(
 
 
 def storm_obs_stream_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Stream the landed observations into a named-storm table and
+    """Stream the observations into a named-storm table and
     read the table back once everything has been processed.  Table and
     progress are in the folder ``store`` (by default a new one), so a later run
     with the same folder adds only what has arrived since."""
     base = store or work_dir(spark, "storm_obs_stream")
-    src = landed_stream(folder, "storm_obs")
+    src, fmt = landed_stream(folder, "storm_obs", "csv")
     q = ingest_storm_obs_stream(
-        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint")
+        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint"), fmt=fmt
     )
     q.awaitTermination()
     return read_table(spark, os.path.join(base, "table"))
 
 
 def name_lines_stream_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Stream the landed name lines into a parsed-lines table and read it
+    """Stream the name lines into a parsed-lines table and read it
     back once everything has been processed.  ``store`` is as for the
     observations."""
     base = store or work_dir(spark, "name_lines_stream")
-    src = landed_stream(folder, "name_lines")
+    src, fmt = landed_stream(folder, "name_lines", "text")
     q = ingest_name_lines_stream(
-        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint"), fmt="parquet"
+        spark, src, os.path.join(base, "table"), os.path.join(base, "checkpoint"), fmt=fmt
     )
     q.awaitTermination()
     return read_table(spark, os.path.join(base, "table")).select(*PARSED_LINE_COLUMNS)

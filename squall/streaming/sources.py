@@ -9,11 +9,13 @@ schema, and ``files_per_batch`` bounds how much one micro-batch takes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.sources.raw import NAME_FILE_GLOB, STORM_TEXT_COLUMNS
+from squall.sources.raw import NAME_FILE_GLOB, STORM_TEXT_COLUMNS, table_path
 
 STORM_PARQUET_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in STORM_TEXT_COLUMNS]
@@ -28,11 +30,16 @@ NAME_LINES_PARQUET_SCHEMA = T.StructType(
 )
 
 
-def landed_stream(folder: str, name: str) -> str:
-    """A path that a file stream can watch for one landed Parquet table, which
-    may be a single file or a folder of part files.  As a pattern it matches
-    both; a plain path to a single file is refused."""
-    return f"{folder.rstrip('/')}/{name}.parque[t]"
+def landed_stream(folder: str | Mapping[str, str], name: str, delivered: str) -> tuple[str, str]:
+    """A path that a file stream can watch for one input, and its format.
+
+    A landed Parquet table may be a single file or a folder of part files.  As a
+    pattern, the path matches both; a plain path to a single file is refused.
+    Any other path holds files in the format ``delivered``."""
+    path = table_path(folder, name)
+    if path.endswith(".parquet"):
+        return f"{path[:-1]}[t]", "parquet"
+    return path, delivered
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None, glob: str | None):
@@ -56,7 +63,7 @@ def read_storm_obs_stream(
     ``received_at`` (a timestamp)."""
     r = _reader(spark, files_per_batch, glob)
     if fmt == "csv":
-        raw = r.schema(STORM_CSV_SCHEMA).option("header", True).option("enforceSchema", False).csv(source)
+        raw = r.schema(STORM_CSV_SCHEMA).option("header", True).option("enforceSchema", False).option("escape", '"').csv(source)
     else:
         raw = r.schema(STORM_PARQUET_SCHEMA).parquet(source)
     return raw.select(*STORM_TEXT_COLUMNS, F.col("received_at").try_cast("timestamp_ntz").alias("received_at"))

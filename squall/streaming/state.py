@@ -91,25 +91,25 @@ def fix_counts_6h_aggregate(obs: DataFrame) -> DataFrame:
     )
 
 
-def peak_wind_stream(spark, source, table_path, checkpoint_path, *, glob=None, files_per_batch=None,
+def peak_wind_stream(spark, source, table_path, checkpoint_path, *, fmt="parquet", glob=None, files_per_batch=None,
                      available_now=True):
     """Keep the per-storm peak wind table at ``table_path`` current."""
-    obs = read_storm_obs_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
+    obs = read_storm_obs_stream(spark, source, fmt=fmt, glob=glob, files_per_batch=files_per_batch)
     return _run_complete(peak_wind_aggregate(obs), table_path, checkpoint_path, available_now)
 
 
-def hurricane_alerts_stream(spark, source, table_path, checkpoint_path, *, glob=None, files_per_batch=None,
+def hurricane_alerts_stream(spark, source, table_path, checkpoint_path, *, fmt="parquet", glob=None, files_per_batch=None,
                             available_now=True):
     """Keep the per-storm hurricane alert table at ``table_path`` current."""
-    obs = read_storm_obs_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
+    obs = read_storm_obs_stream(spark, source, fmt=fmt, glob=glob, files_per_batch=files_per_batch)
     return _run_complete(hurricane_alerts_aggregate(obs), table_path, checkpoint_path, available_now)
 
 
-def fix_counts_6h_stream(spark, source, table_path, checkpoint_path, *, glob=None, files_per_batch=None,
+def fix_counts_6h_stream(spark, source, table_path, checkpoint_path, *, fmt="parquet", glob=None, files_per_batch=None,
                          available_now=True):
     """Keep the basin by six-hour window count table at ``table_path``
     current, late rows included."""
-    obs = read_storm_obs_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
+    obs = read_storm_obs_stream(spark, source, fmt=fmt, glob=glob, files_per_batch=files_per_batch)
     return _run_complete(fix_counts_6h_aggregate(obs), table_path, checkpoint_path, available_now)
 
 
@@ -119,7 +119,8 @@ def _run_landed(spark: SparkSession, folder: str, name: str, start, store: str |
     with the same folder goes on from there."""
     base = store or work_dir(spark, name)
     table = os.path.join(base, "table")
-    q = start(spark, landed_stream(folder, "storm_obs"), table, os.path.join(base, "checkpoint"))
+    source, fmt = landed_stream(folder, "storm_obs", "csv")
+    q = start(spark, source, table, os.path.join(base, "checkpoint"), fmt=fmt)
     q.awaitTermination()
     return read_table(spark, table)
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from squall.plans import build, links, names, quality, storms, warehouse
+from squall.plans import build, history, hourly, links, names, quality, spelling, storms, warehouse
 from squall.streaming import ingest, state
 from tests.conftest import sf_dir
 from tests.helpers import assert_same, duck
@@ -32,6 +32,7 @@ JOBS = {
     "storm_wind_category": (storms.storm_wind_category, storms.STORM_WIND_CATEGORY_SQL),
     "category_mismatch_report": (storms.category_mismatch_report, storms.CATEGORY_MISMATCH_REPORT_SQL),
     "storm_summary": (storms.storm_summary, storms.STORM_SUMMARY_SQL),
+    "storm_summary_history": (history.storm_summary_history, history.STORM_SUMMARY_HISTORY_SQL),
     "storm_track_length": (storms.storm_track_length, storms.STORM_TRACK_LENGTH_SQL),
     "storm_speed_by_latitude": (storms.storm_speed_by_latitude, storms.STORM_SPEED_BY_LATITUDE_SQL),
     "rapid_intensification": (storms.rapid_intensification, storms.RAPID_INTENSIFICATION_SQL),
@@ -49,6 +50,7 @@ JOBS = {
     "storm_energy_by_basin_year": (storms.storm_energy_by_basin_year, storms.STORM_ENERGY_BY_BASIN_YEAR_SQL),
     "storm_energy_by_storm": (storms.storm_energy_by_storm, storms.STORM_ENERGY_BY_STORM_SQL),
     "late_arrival_report": (storms.late_arrival_report, storms.LATE_ARRIVAL_REPORT_SQL),
+    "birth_counts_merge": (names.birth_counts_merge, names.BIRTH_COUNTS_MERGE_SQL),
     "name_births_by_year": (names.name_births_by_year, names.NAME_BIRTHS_BY_YEAR_SQL),
     "name_rank_by_year": (names.name_rank_by_year, names.NAME_RANK_BY_YEAR_SQL),
     "top_names_by_state_year": (names.top_names_by_state_year, names.TOP_NAMES_BY_STATE_YEAR_SQL),
@@ -68,6 +70,14 @@ JOBS = {
     ),
     "storm_births_same_state_year": (links.storm_births_same_state_year, links.STORM_BIRTHS_SAME_STATE_YEAR_SQL),
     "name_first_year_after_storm": (links.name_first_year_after_storm, links.NAME_FIRST_YEAR_AFTER_STORM_SQL),
+    "name_births_after_landfall_by_state": (
+        links.name_births_after_landfall_by_state,
+        links.NAME_BIRTHS_AFTER_LANDFALL_BY_STATE_SQL,
+    ),
+    "storm_name_spelling_variants": (
+        spelling.storm_name_spelling_variants,
+        spelling.STORM_NAME_SPELLING_VARIANTS_SQL,
+    ),
     "storm_names_without_births": (links.storm_names_without_births, links.STORM_NAMES_WITHOUT_BIRTHS_SQL),
     "storm_name_birth_totals": (links.storm_name_birth_totals, links.STORM_NAME_BIRTH_TOTALS_SQL),
     "stream_storm_peak_wind": (state.stream_storm_peak_wind, state.STREAM_STORM_PEAK_WIND_SQL),
@@ -89,3 +99,9 @@ def con_for(scale):
 def test_job_matches_sql(spark, scale, name):
     job, sql = JOBS[name]
     assert_same(job(spark, sf_dir(scale)), con_for(scale), sql)
+
+
+def test_hourly_tracks_match_sql(spark):
+    """Without the odd rows, one of which has a date centuries off."""
+    got = hourly.storm_tracks_hourly(spark, sf_dir("sf0.01"))
+    assert_same(got, con_for("sf0.01"), hourly.STORM_TRACKS_HOURLY_SQL)
