@@ -1,9 +1,9 @@
 """Each operator of this package over a folder of landed tables.
 
-Every function takes a session and the folder that holds ``documents`` and
-``benchmark`` as Parquet tables, works on all rows and whole texts, and
-returns one row per document (or piece of it) with digests of what the
-operator made.
+Every function takes a session and the folder that holds ``documents``,
+``benchmark`` and ``embeddings`` as Parquet tables, works on all rows and whole
+texts, and returns one row per document (or piece of it), or per pair of vectors,
+with digests of what the operator made.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from squall.llm import (
     decontamination,
     fingerprints,
+    hard_negatives,
     language,
     licenses,
+    metric_tree,
     near_duplicates,
     packing,
     privacy,
     repeated_bytes,
     repeated_words,
     sharding,
+    token_alignment,
 )
 from squall.sources.raw import table_path
 
@@ -120,3 +123,22 @@ def repeated_word_documents(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_words.remove_repeated_words(documents(spark, folder)).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens, groups and links of every document under two tokenizers."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found, _ = token_alignment.align_tokenizers(documents(spark, folder), *files)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def negatives_of_anchors(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, among all of them."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0, scale=256)
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector, among all of them."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    found = metric_tree.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 20, scale=64)
+    return found.withColumnRenamed("id", "vec_id")
