@@ -31,7 +31,7 @@ from squall.llm.vector_blocks import (
     whole_vectors,
 )
 
-PAGE = 64
+PAGE = 256
 FANOUT = 16
 _NO_ID = np.iinfo(np.int64).max
 
