@@ -133,7 +133,9 @@ class Block:
         self.low = self.units.start[self.start]
         self.high = self.units.end[self.start + self.count + self.kind.window - 2]
         text = xxh64(self.units.flat, self.low, self.high, 1)
-        shard = np.concatenate([anchor, text[len(whole) :]]) % np.uint64(shards)
+        # A single window has no other text with its anchor, so its text is its anchor.
+        anchor = np.concatenate([anchor, text[len(whole) :]])
+        shard = anchor % np.uint64(shards)
         owner = self.ids[doc]
         order = np.lexsort((owner, text, shard))
         new = np.append(True, (text[order][1:] != text[order][:-1]) | (shard[order][1:] != shard[order][:-1]))[: len(order)]
@@ -141,6 +143,7 @@ class Block:
         self.member = np.empty(len(order), np.int64)
         self.member[order] = np.cumsum(new) - 1
         self.shard, self.owner = shard[self.distinct].astype(np.int64), owner[self.distinct]
+        self.anchor = anchor[self.distinct]
 
     def sent(self) -> list[tuple[int, np.ndarray]]:
         """The distinct passages by shard."""
@@ -159,12 +162,15 @@ class Block:
             found = np.unpackbits(np.frombuffer(bits[shard], np.uint8), count=size)
             earlier[before[own[0]] : before[own[0]] + size] = found
         later = self.ids[self.doc] > self.owner[self.member]
-        flags = earlier[ranges(before[self.member], self.count)] | np.repeat(later, self.count)
-        at = ranges(self.start, self.count)[flags]
-        marks = np.zeros(len(self.units) + 1, np.int32)
-        np.add.at(marks, at, 1)
-        np.add.at(marks, at + self.kind.window, -1)
-        return np.cumsum(marks[:-1]) > 0
+        # Every window is in one passage, so no place is marked twice at once.
+        marks = np.zeros(len(self.units) + 1, np.int32 if self.kind.window > 30_000 else np.int16)
+        for i, j in slices(np.append(0, np.cumsum(self.count)), 1 << 18):
+            own, count = self.member[i:j], self.count[i:j]
+            flags = earlier[ranges(before[own], count)] | np.repeat(later[i:j], count)
+            at = ranges(self.start[i:j], count)[flags]
+            marks[at] += 1
+            marks[at + self.kind.window] -= 1
+        return np.cumsum(marks[:-1], dtype=marks.dtype, out=marks[:-1]) > 0
 
 
 def sorted_windows(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,22 +200,36 @@ def sorted_windows(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     return sort(window - size) if size < window else sort(0)
 
 
-def earlier_windows(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, kind: Kind) -> tuple[np.ndarray, np.ndarray]:
+def earlier_windows(
+    flat: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, owner: np.ndarray, kind: Kind
+) -> tuple[np.ndarray, np.ndarray]:
     """For each window of each passage, in order, whether a passage with a
     smaller owner holds it too; and the number of windows of each passage.
 
-    Only distinct passages are indexed and searched."""
+    Only distinct passages are looked at.  Equal windows have equal anchors, so a
+    passage that is the only one of its anchor has no window in common with others, and
+    its smallest owner answers for all of it.  The others are indexed and searched."""
     text = xxh64(flat, offsets[:-1], offsets[1:], 1)
     order = np.lexsort((owner, text))
     new = np.append(True, text[order][1:] != text[order][:-1])[: len(order)]
     member = np.empty(len(order), np.int64)
     member[order] = np.cumsum(new) - 1
     some = order[new]
-    size = np.diff(offsets)[some]
-    least, windows = smallest_owners(flat[ranges(offsets[:-1][some], size)], np.append(0, np.cumsum(size)), owner[some], kind)
+    _, nth, passages = np.unique(anchor[some], return_inverse=True, return_counts=True)
+    alone = passages[nth] == 1
+
+    def cut(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = np.diff(offsets)[which]
+        return flat[ranges(offsets[:-1][which], size)], np.append(0, np.cumsum(size))
+
+    windows = np.zeros(len(some), np.int64)
+    windows[alone] = np.maximum(kind.units(*cut(some[alone])).counts() - kind.window + 1, 0)
+    least, windows[~alone] = smallest_owners(*cut(some[~alone]), owner[some[~alone]], kind)
+    smallest = np.repeat(owner[some], windows)
+    smallest[np.repeat(~alone, windows)] = least
     begin = np.cumsum(windows) - windows
     count = windows[member]
-    return least[ranges(begin[member], count)] < np.repeat(owner, count), count
+    return smallest[ranges(begin[member], count)] < np.repeat(owner, count), count
 
 
 def smallest_owners(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, kind: Kind) -> tuple[np.ndarray, np.ndarray]:
@@ -310,26 +330,29 @@ def mark_repeats(
         return block, dict(zip(bits.column("shard").to_pylist(), bits.column("data").to_pylist()))
 
     def send(table: pa.Table, replies: pa.Table) -> pa.Table:
-        rows: dict[str, list] = {"shard": [], "block": [], "sizes": [], "owners": [], "texts": []}
+        rows: dict[str, list] = {"shard": [], "block": [], "sizes": [], "anchors": [], "owners": [], "texts": []}
         if table.num_rows:
             block, _ = with_shared(table, replies)
             for shard, which in block.sent():
                 low, high = block.low[block.distinct[which]], block.high[block.distinct[which]]
                 rows["shard"].append(shard)
                 rows["block"].append(table.column("block")[0].as_py())
-                rows["sizes"].append((high - low).astype("<i8").tobytes())
+                rows["sizes"].append((high - low).astype("<u4").tobytes())
+                # Half an anchor is enough: those that agree by chance are searched.
+                rows["anchors"].append((block.anchor[which] >> np.uint64(32)).astype("<u4").tobytes())
                 rows["owners"].append(block.owner[which].astype("<i8").tobytes())
                 rows["texts"].append(block.units.flat[ranges(low, high - low)].tobytes())
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
         return pa.table([pa.array(x, t) for x, t in zip(rows.values(), kinds)], names=list(rows))
 
     def match(table: pa.Table) -> pa.Table:
         size, per_block = column_bytes(table.column("sizes"))
-        size = np.ascontiguousarray(size).view("<i8")
+        size = np.ascontiguousarray(size).view("<u4").astype(np.int64)
+        anchor = np.ascontiguousarray(column_bytes(table.column("anchors"))[0]).view("<u4")
         owner = np.ascontiguousarray(column_bytes(table.column("owners"))[0]).view("<i8")
         flat, offsets = column_bytes(table.column("texts"))[0], np.append(0, np.cumsum(size))
-        found, windows = earlier_windows(flat, offsets, owner, kind)
-        ends = np.append(0, np.cumsum(windows))[per_block // 8]
+        found, windows = earlier_windows(flat, offsets, anchor, owner, kind)
+        ends = np.append(0, np.cumsum(windows))[per_block // 4]
         bits = [np.packbits(found[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
         none = pa.array([b""] * len(bits), pa.binary())
         return pa.table({"block": table.column("block"), "shard": table.column("shard"), "data": pa.array(bits, pa.binary()), "common": none})
@@ -342,7 +365,7 @@ def mark_repeats(
     reported = own.applyInArrow(report, "bucket bigint, block bigint, anchors binary, counts binary")
     shared = reported.groupBy("bucket").applyInArrow(compare, reply)
     passages = own.cogroup(shared.groupBy("block")).applyInArrow(
-        send, "shard bigint, block bigint, sizes binary, owners binary, texts binary"
+        send, "shard bigint, block bigint, sizes binary, anchors binary, owners binary, texts binary"
     )
     matched = passages.groupBy("shard").applyInArrow(match, reply)
     return own.cogroup(shared.union(matched).groupBy("block")).applyInArrow(conclude, f"id bigint, {schema}")

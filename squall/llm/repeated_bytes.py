@@ -48,6 +48,22 @@ class RunLengthIndex:
         return np.where((after > 0) & (self.head[run] == symbol), self.target[run] + inside, self.target[after])
 
 
+class Positions:
+    """The numbers from ``first`` to before ``last``, like an array but not stored."""
+
+    def __init__(self, first: int, last: int) -> None:
+        self.first, self.last = first, last
+
+    def __len__(self) -> int:
+        return self.last - self.first
+
+    def __getitem__(self, at):
+        if isinstance(at, slice):
+            begin, end, _ = at.indices(len(self))
+            return Positions(self.first + begin, self.first + max(begin, end))
+        return self.first + at
+
+
 class ByteStrings:
     anchor = 16
 
@@ -57,8 +73,7 @@ class ByteStrings:
         self.codes = rng.integers(0, 1 << 63, 256, np.uint64)
 
     def units(self, flat: np.ndarray, offsets: np.ndarray) -> Words:
-        at = np.arange(len(flat) + 1)
-        return Words(flat, at[:-1], at[1:], offsets)
+        return Words(flat, Positions(0, len(flat)), Positions(1, len(flat) + 1), offsets)
 
     def hashes(self, units: Words) -> np.ndarray:
         first = int(units.start[0]) if len(units) else 0
@@ -78,15 +93,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def finish(block: Block, gone: np.ndarray) -> dict:
         flat, first = block.units.flat, block.units.first
-        removed = np.append(0, np.cumsum(gone))
-        opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
-        opens[first[:-1][first[:-1] < len(gone)]] = gone[first[:-1][first[:-1] < len(gone)]]
-        spans = np.append(0, np.cumsum(opens))
+        own = [gone[a:b] for a, b in zip(first, first[1:])]
         return {
             "n_bytes": np.diff(first),
-            "n_removed": np.diff(removed[first]),
-            "n_spans": np.diff(spans[first]),
-            "kept": pa.array([flat[a:b][~gone[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
+            "n_removed": np.array([x.sum() for x in own], np.int64),
+            "n_spans": np.array([np.count_nonzero(x[1:] > x[:-1]) + x[:1].sum() for x in own], np.int64),
+            "kept": pa.array([flat[a:b][~x].tobytes() for a, b, x in zip(first, first[1:], own)], pa.binary()),
         }
 
     return mark_repeats(
