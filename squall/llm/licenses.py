@@ -13,7 +13,8 @@ candidates' shingles are then compared exactly.
 
 Only texts with one of ``KEYWORDS`` are cut into windows.  Every notice has a
 keyword in so many of its shingles that no text without one can hold four
-fifths of them; ``keyword_gaps`` lists notices for which this fails.
+fifths of them.  ``keyword_gaps`` lists notices for which this fails; if a caller brings
+such a notice, all texts are cut.
 
 Everything is built from DataFrame functions.
 """
@@ -167,7 +168,7 @@ def find_licenses(
     spark = docs.sparkSession
     table = notice_table(spark, NOTICES if notices is None else notices)
     classes = sorted(r[0] for r in table.select("class").distinct().collect())
-    hint = F.lower(text_col).rlike(HINT)
+    hint = F.lower(text_col).rlike(HINT) if notices is None or not keyword_gaps(notices) else F.col(text_col).isNotNull()
     rows = docs.where(hint).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), shingles(text_col).alias("own"))
     cuts = F.flatten(F.array(*[windows("own", size) for size in classes]))
     cut = rows.where("size(own) > 0").select("id", "text_hash", F.explode(cuts).alias("cut")).select("id", "text_hash", "cut.*")

@@ -21,9 +21,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Common first names by gender.
-FEMALE = "Anna Clara Emma Julia Laura Lucia Maria Marie Nina Olivia Paula Sarah Sofia Sophie Teresa".split()
-MALE = "Adam Carlos Daniel David Felix Hugo James Jean John Lucas Martin Michael Paul Peter Thomas".split()
+# Common first names by gender in English, German, French and Spanish.
+FEMALE = """
+Alice Amanda Amelia Amy Andrea Angela Anita Anna Anne Barbara Beatriz Brigitte Camille Carla Carmen Carol Caroline
+Catherine Charlotte Christine Claire Clara Claudia Cristina Deborah Diana Elena Elisabeth Elizabeth Emily Emma Eva
+Florence Francesca Gabriela Grace Hannah Heather Heidi Helen Helena Inès Isabel Isabella Jane Jennifer Jessica Joan
+Julia Julie Karen Katharina Katherine Laura Lena Linda Lisa Lucia Lucy Luisa Margaret Maria Marie Marta Martina Mary
+Megan Melissa Mia Michelle Monica Monika Nancy Natalie Nicole Nina Olivia Patricia Paula Pauline Petra Rachel Rebecca
+Rosa Ruth Sabine Sandra Sara Sarah Silvia Sofia Sophia Sophie Stephanie Susan Susanne Teresa Ursula Valentina Victoria
+Élodie María Lucía Sofía
+""".split()
+MALE = """
+Adam Alberto Alejandro Alexander Andreas Andrew Anthony Antonio Arthur Benjamin Bernd Brian Bruno Carlos Charles
+Christian Christopher Daniel David Diego Dieter Edward Eric Felix Fernando Florian Francisco François Frank Frédéric
+Gary George Guillaume Hans Harry Heinz Henry Hugo Ignacio Jack Jacob James Jason Javier Jean Jeffrey Jens Joel John
+Jonathan Jorge José Joseph Juan Jürgen Justin Kenneth Kevin Klaus Lars Lucas Luis Lukas Manuel Marco Mark Markus Martin
+Matthew Max Michael Miguel Nicolas Nicholas Noah Oliver Oscar Pablo Patrick Paul Pedro Peter Philip Philippe Pierre
+Rafael Ralf Raymond Richard Robert Roberto Ronald Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Thomas
+Timothy Tobias Uwe Victor Walter William Wolfgang
+""".split()
 
 # Characters that may stand for each other: digits, then vowels and consonants
 # of the Latin, Greek and Cyrillic scripts.
@@ -33,17 +49,25 @@ ALPHABETS = [
     "bcdfghjklmnpqrstvwxyz",
     "AEIOU",
     "BCDFGHJKLMNPQRSTVWXYZ",
-    "αεηιουω",
-    "βγδζθκλμνξπρστφχψ",
-    "аеиоуыэюя",
-    "бвгджзклмнпрстфхцчшщ",
-    "АЕИОУЫЭЮЯ",
-    "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "àáâãäåæèéêëìíîïòóôõöøùúûüýÿœ",
+    "çñßšžćčłńśź",
+    "ÀÁÂÃÄÅÆÈÉÊËÌÍÎÏÒÓÔÕÖØÙÚÛÜÝŒ",
+    "ÇÑŠŽĆČŁŃŚŹ",
+    "αεηιουωάέήίόύώ",
+    "βγδζθκλμνξπρσςτφχψ",
+    "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ",
+    "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    "аеёиоуыэюя",
+    "бвгджзйклмнпрстфхцчшщъь",
+    "АЕЁИОУЫЭЮЯ",
+    "БВГДЖЗЙКЛМНПРСТФХЦЧШЩЪЬ",
 ]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CAPITALISED = r"\p{Lu}[\p{L}'-]+"
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Señora?)\.? "
+# Tried at capitals only, as the list is long.
+_FIRST_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{'|'.join(FEMALE + MALE)})"
 # A key word that a secret follows, up to the value or its opening quote.
 _SECRET_WORD = (
     r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?"
@@ -55,18 +79,18 @@ PATTERNS = {
     "secret": rf"(?<=[:=> \t\"'])(?<=[:=>][ \t]{{0,20}}[\"']?)(?<={_ASSIGNED}[\"']?)"
     r"(?:(?<=\")[^\"\r\n]+|(?<=')[^'\r\n]+|(?<![\"'])[^\s,;\"':=>][^\s,;]*)"
     r"|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,40}\.[A-Za-z]{2,}",
     "network": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
-    "person": rf"(?<={_TITLES}){_CAPITALISED}(?: {_CAPITALISED})?|\b(?:{'|'.join(FEMALE + MALE)}) {_CAPITALISED}",
+    "person": rf"(?<={_TITLES}){_CAPITALISED}(?: {_CAPITALISED})?|{_FIRST_NAME} {_CAPITALISED}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these has none of the above.
-HINT = rf"\d|@|{_ASSIGNED}|{_TITLES}|\b(?:{'|'.join(FEMALE + MALE)}) \p{{Lu}}"
+HINT = rf"\d|@|{_ASSIGNED}|{_TITLES}|{_FIRST_NAME} \p{{Lu}}"
 
 
 def _moved(value: Column, key: str) -> Column:
@@ -154,11 +178,14 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
     text = F.col(text_col)
     found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     between = F.split(text, ANY, -1)
-    pieces = F.zip_with(between, F.transform("_found", lambda v: surrogate(v, key)), lambda b, s: F.concat(b, F.coalesce(s, F.lit(""))))
-    rows = docs.withColumn("_found", found)
+    values = "_found"
+    while values in docs.columns:
+        values = f"_{values}"
+    pieces = F.zip_with(between, F.transform(values, lambda v: surrogate(v, key)), lambda b, s: F.concat(b, F.coalesce(s, F.lit(""))))
+    rows = docs.withColumn(values, found)
     if count_col:
-        rows = rows.withColumn(count_col, F.greatest(F.size("_found"), F.lit(0)).cast("long"))
-    return rows.withColumn(text_col, F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(text)).drop("_found")
+        rows = rows.withColumn(count_col, F.greatest(F.size(values), F.lit(0)).cast("long"))
+    return rows.withColumn(text_col, F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(text)).drop(values)
 
 
 def surrogate_collisions(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
