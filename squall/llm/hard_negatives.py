@@ -9,7 +9,8 @@ dimension.  With a threshold, much of the lists isn't needed: as long as the nor
 row's first dimensions is so small that they can't reach the threshold with the longest
 query, they are left out, and so are whole short rows.  A query adds up partial scores
 from the last dimension on and drops a row as soon as the norms of what is left can't
-lift it to the threshold.  What remains is scored exactly.
+lift it to the threshold.  What remains is scored exactly.  Queries of a block go
+through the lists together, and a row is dropped when none of them needs it.
 
 The threshold starts high and is lowered until each window, the scores that may go with
 one positive, has as many rows as asked for or has been searched down to its end.
@@ -17,6 +18,8 @@ one positive, has as many rows as asked for or has been searched down to its end
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,7 +41,8 @@ from squall.sources.workspace import work_dir
 
 # Thresholds as shares of the highest score that the norms allow; -1 lets all rows in.
 LEVELS = [0.6, 0.4, 0.25, 0.12, 0.0, -1.0]
-_STEP = 8  # dimensions added up between two looks at the bounds
+_STEP = 32  # dimensions added up between two looks at the bounds
+_TOGETHER = 64  # queries
 
 
 class DimensionLists:
@@ -51,26 +55,25 @@ class DimensionLists:
         # The rows in the list of a dimension are the first ones in this order.
         self.listed = np.searchsorted(self.left_out, np.arange(vectors.shape[1]), side="right")
         self.vectors = vectors[self.rows]
-        self.values = np.ascontiguousarray(self.vectors.T)
+        self.values = np.where(np.arange(vectors.shape[1])[:, None] < self.left_out, 0, self.vectors.T)
         self.before = before[self.rows]
 
-    def search(self, query: np.ndarray, query_before: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that score at least ``threshold``, and their scores."""
-        size = len(query)
+    def search(self, queries: np.ndarray, before: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query, row and score of all pairs that reach the query's threshold."""
+        size = queries.shape[1]
         live = np.arange(self.listed[-1] if size else len(self.rows))
-        partial = np.zeros(len(live))
-        room = 1e-9 * (1 + abs(threshold))
+        partial = np.zeros((len(queries), len(live)))
+        least = (thresholds - 1e-9 * (1 + np.abs(thresholds)))[:, None]
         for high in range(size, 0, -_STEP):
             low = max(0, high - _STEP)
-            for dimension in range(high - 1, low - 1, -1):
-                some = live[: np.searchsorted(live, self.listed[dimension])]
-                partial[: len(some)] += query[dimension] * self.values[dimension, some]
+            some = live[: np.searchsorted(live, self.listed[high - 1])]
+            partial[:, : len(some)] += queries[:, low:high] @ self.values[low:high, some]
             rest = np.maximum(self.left_out[live], low)
-            keep = partial + query_before[rest] * self.before[live, rest] >= threshold - room
-            live, partial = live[keep], partial[keep]
-        score = self.vectors[live] @ query
-        keep = score >= threshold
-        return self.rows[live[keep]], score[keep]
+            keep = (partial + before[:, rest] * self.before[live, rest] >= least).any(axis=0)
+            live, partial = live[keep], partial[:, keep]
+        score = queries @ self.vectors[live].T
+        query, at = np.nonzero(score >= thresholds[:, None])
+        return query, self.rows[live[at]], score[query, at]
 
 
 class ThresholdJoin:
@@ -81,17 +84,16 @@ class ThresholdJoin:
         self.longest = float(self.before[:, -1].max(initial=0))
         self.lists: dict[float, DimensionLists] = {}
 
-    def falling(self, query: np.ndarray, lowest: float = -np.inf):
-        """Threshold, rows and scores at each level, down to ``lowest``."""
-        before = norms_before(query[None])[0]
-        for level in LEVELS:
-            if level > 0 and before[-1] == 0:
-                continue  # a zero vector scores 0 with all rows, short ones included
-            if level not in self.lists:
-                self.lists[level] = DimensionLists(self.vectors, self.before, level * self.longest)
-            threshold = -np.inf if level < 0 else level * before[-1] * self.longest
-            threshold = max(threshold, lowest)
-            yield threshold, *self.lists[level].search(query, before, threshold)
+    def at_level(self, level: float, queries: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The threshold of each query at a level, though none under ``lowest``, and
+        what ``DimensionLists.search`` finds."""
+        if level not in self.lists:
+            self.lists[level] = DimensionLists(self.vectors, self.before, level * self.longest)
+        before = norms_before(queries)
+        thresholds = level * before[:, -1] * self.longest if level >= 0 else np.full(len(queries), -np.inf)
+        # A zero vector scores 0 with all rows, also with those that a level leaves out.
+        thresholds = np.where((before[:, -1] == 0) & (level > 0), np.inf, np.maximum(thresholds, lowest))
+        return thresholds, *self.lists[level].search(queries, before, thresholds)
 
 
 def norms_before(vectors: np.ndarray) -> np.ndarray:
@@ -99,8 +101,15 @@ def norms_before(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(np.pad(np.square(vectors), ((0, 0), (1, 0))), axis=1))
 
 
-def _best(ids: np.ndarray, score: np.ndarray, most: int) -> np.ndarray:
-    return np.lexsort((ids, -score))[:most]
+def _best(group: np.ndarray, ids: np.ndarray, score: np.ndarray, most: int) -> np.ndarray:
+    """Places of the first ``most`` of each group: high scores, then small ids."""
+    order = np.lexsort((ids, -score, group))
+    begin = np.searchsorted(group[order], group[order])
+    return order[np.arange(len(order)) - begin < most]
+
+
+def _batches(size: int) -> Iterator[np.ndarray]:
+    return (np.arange(i, min(i + _TOGETHER, size)) for i in range(0, size, _TOGETHER))
 
 
 def _pack(table: pa.Table) -> dict[str, pa.Array]:
@@ -153,14 +162,18 @@ def hard_negatives(
     def like(block: pa.Table, asked: pa.Table) -> list[tuple[np.ndarray, ...]]:
         ids, label, asking, own, vectors, queries = _sides(block, asked)
         join, found = ThresholdJoin(vectors), []
-        for anchor, kind, query in zip(asking, own, queries):
-            for threshold, at, score in join.falling(query):
-                partner = (label[at] == kind) & (ids[at] != anchor)
-                if partner.sum() >= positives or threshold == -np.inf:
+        for active in _batches(len(asking)):
+            for level in LEVELS:
+                thresholds, query, at, score = join.at_level(level, queries[active], np.full(len(active), -np.inf))
+                partner = (label[at] == own[active[query]]) & (ids[at] != asking[active[query]])
+                filled = np.bincount(query[partner], minlength=len(active)) >= positives
+                done = filled | (thresholds == -np.inf)
+                use = np.flatnonzero(partner & done[query])
+                use = use[_best(query[use], ids[at[use]], score[use], positives)]
+                found.append((asking[active[query[use]]], ids[at[use]], score[use]))
+                active = active[~done]
+                if not len(active):
                     break
-            at, score = at[partner], score[partner]
-            first = _best(ids[at], score, positives)
-            found.append((np.full(len(first), anchor), ids[at[first]], score[first]))
         return found
 
     path = work_dir(rows.sparkSession, "positives")
@@ -171,23 +184,27 @@ def hard_negatives(
     def unlike(block: pa.Table, asked: pa.Table) -> list[tuple[np.ndarray, ...]]:
         ids, label, asking, own, vectors, queries = _sides(block, asked)
         join, found = ThresholdJoin(vectors), []
-        for anchor, kind, query, windows in zip(asking, own, queries, unpacked(asked, "windows", len(asking))):
-            # Windows are filled up with -1; below zero, none holds a score.
-            missing = np.unique(windows[windows >= 0])
-            lowest = missing.min(initial=np.inf) * least_percent / 100
-            for threshold, at, score in join.falling(query, lowest) if len(missing) else ():
-                other = label[at] != kind
-                at, score, left = at[other], score[other], []
-                for top in missing:
-                    inside = np.flatnonzero((100 * score >= least_percent * top) & (score <= top))
-                    if len(inside) < negatives and 100 * threshold > least_percent * top:
-                        left.append(top)
-                        continue
-                    first = inside[_best(ids[at[inside]], score[inside], negatives)]
-                    found.append((np.full(len(first), anchor), np.full(len(first), top), ids[at[first]], score[first]))
-                missing = left
-                if not missing:
+        # Windows are filled up with -1; below zero, none holds a score.
+        tops = unpacked(asked, "windows", len(asking))
+        missing = tops >= 0
+        for active in _batches(len(asking)):
+            for level in LEVELS:
+                active = active[missing[active].any(axis=1)]
+                if not len(active):
                     break
+                ends = np.where(missing[active], least_percent * tops[active] / 100, np.inf)
+                thresholds, query, at, score = join.at_level(level, queries[active], ends.min(axis=1))
+                other = np.flatnonzero(label[at] != own[active[query]])
+                query, at, score = query[other], at[other], score[other]
+                for window in range(tops.shape[1]):
+                    top = tops[active, window]
+                    inside = missing[active, window][query] & (100 * score >= least_percent * top[query]) & (score <= top[query])
+                    filled = np.bincount(query[inside], minlength=len(active)) >= negatives
+                    done = missing[active, window] & (filled | (thresholds <= ends[:, window]))
+                    use = np.flatnonzero(inside & done[query])
+                    use = use[_best(query[use], ids[at[use]], score[use], negatives)]
+                    found.append((asking[active[query[use]]], top[query[use]], ids[at[use]], score[use]))
+                    missing[active[done], window] = False
         return found
 
     windows = chosen.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_set("positive_score").alias("scores"))
