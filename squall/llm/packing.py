@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -32,12 +33,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.batches import ranges
 from squall.sources.workspace import ensure_checkpoint_dir
 
 GROUP_PIECES = 60_000
 OPEN_SEQUENCES = 512
-_CACHED_CHUNKS = 1_000_000
+# Chunks and words that a task keeps with their ids, of about 200 bytes each; those
+# not seen since as many others came are forgotten.
+_REMEMBERED = 400_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -58,7 +60,8 @@ class WordTokenizer:
     Chunks are normalised and split into words here, and only the words go to
     the tokenizer's model, which is several times faster than its own
     normaliser.  A chunk that may hold a special token goes through the
-    tokenizer itself, as do all chunks of a tokenizer with other steps."""
+    tokenizer itself, as do all chunks of a tokenizer with other steps.  Chunks and
+    words share one memory, as a word that stands alone is split no further."""
 
     _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
     _SPLITTERS = ["Split", "ByteLevel"]
@@ -76,54 +79,40 @@ class WordTokenizer:
         else:
             self.word_pattern = None
         self.special = regex.compile("|".join(regex.escape(x["content"]) for x in steps["added_tokens"]) or "(?!)")
-        self.words: dict[str, list[int]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        if len(self.words) > _CACHED_CHUNKS:
-            self.words.clear()
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.end = np.zeros(1 << 14, np.int64)
-
-    def _word_ids(self, word: str) -> list[int]:
-        if (ids := self.words.get(word)) is None:
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _word_ids(self, word: str) -> bytes:
+        if (ids := self.recent.get(word) or self.older.get(word)) is None:
             mapped = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = self.words[word] = [x.id for x in self.tokenizer.model.tokenize(mapped)]
+            ids = self.recent[word] = _as_bytes([x.id for x in self.tokenizer.model.tokenize(mapped)])
         return ids
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         if self.word_pattern is None:
-            return [x.ids for x in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
+            return [_as_bytes(x.ids) for x in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
         # A capital sigma has one lower-case form here, wherever it stands.
         lowered = unicodedata.normalize("NFC", " ".join(chunks)).replace("\u03a3", "\u03c3").lower().split(" ")
         return [
-            self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            _as_bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
             if self.special.search(chunk)
-            else [x for word in self.word_pattern.findall(low) for x in self._word_ids(word)]
+            else b"".join(map(self._word_ids, self.word_pattern.findall(low)))
             for chunk, low in zip(chunks, lowered, strict=True)
         ]
 
-    def _learn(self, chunks: list[str]) -> None:
-        encoded = self._encode_chunks(chunks)
-        count, size = len(self.known), np.array([len(x) for x in encoded], np.int64)
-        before = int(self.end[count])
-        while count + len(chunks) + 1 > len(self.end):
-            self.end = np.concatenate([self.end, np.zeros_like(self.end)])
-        while before + size.sum() > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.end[count + 1 : count + 1 + len(chunks)] = before + np.cumsum(size)
-        self.ids[before : before + size.sum()] = [x for ids in encoded for x in ids]
-        self.known.update(zip(chunks, range(count, count + len(chunks))))
-
     def encode(self, text: str) -> np.ndarray:
         chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        if len(self.known) > _CACHED_CHUNKS:
-            self._forget()
-        if new := [x for x in set(chunks) if x not in self.known]:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
-        return self.ids[ranges(self.end[at], self.end[at + 1] - self.end[at])]
+        if len(self.recent) > _REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        if missing := [x for x in set(chunks) if x not in self.recent]:
+            self.recent.update((x, self.older[x]) for x in missing if x in self.older)
+            if new := [x for x in missing if x not in self.older]:
+                self.recent.update(zip(new, self._encode_chunks(new)))
+        return np.frombuffer(b"".join(map(self.recent.__getitem__, chunks)), "<u4")
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=2)
