@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -29,3 +31,20 @@ def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark, tmp_path
     docs = spark.createDataFrame([(None, a), (None, b), (7, c), (7, d)], "doc_id bigint, text string")
     got = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert {(r.doc_id, r.text) for r in got} == {(None, b), (7, d)} and len(got) == 2
+
+
+@pytest.mark.parametrize("size", [None, 0])
+def test_all_stages_with_clashing_columns(spark, tmp_path, size):
+    a, b, c, d = map(made_up_text, range(4))
+    rows = [(1, a, "en"), (1, b, "en"), (None, b, None), (4, c, "en"), (5, None, "en"), (6, "", None), (7, d + " jo@mail.example.com", "en")]
+    clashing = ["score", "accepted", "lang_pred", "_text", "_letters", "_row", "row", "doc", "rank", "_found", "id", "group", "block"]
+    docs = spark.createDataFrame([(*r, *clashing) for r in rows], "doc_id bigint, text string, lang string, " + ", ".join(f"{x} string" for x in clashing))
+    docs = docs if size is None else docs.limit(size)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("1", c)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.dtypes == docs.dtypes, name
+        assert all(tuple(r)[3:] == tuple(clashing) for r in kept.collect())
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == (set() if size == 0 else {1, 7})
