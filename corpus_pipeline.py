@@ -17,43 +17,48 @@ from squall.sources.raw import table_path
 from squall.sources.workspace import work_dir
 
 
+# Stages that drop documents keep each row as a whole in ``doc`` beside what they work
+# on, so no column of theirs can clash with one of the table.
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language is not recognised with enough certainty."""
     model = language.train(*language.training_sample(docs, "doc_id", "text", "lang"))
-    columns = docs.columns
-    judged = language.identify(docs.withColumn("_text", F.col("text")), model, "_text", keep=columns)
-    return judged.where("accepted").select(*columns)
+    judged = language.identify(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return judged.where("accepted").select("doc.*")
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The same rows with a key of their own in ``_row``, as ids can be null or
+    """``doc, text, row``: the rows with a key of their own, as ids can be null or
     repeated.  They are written first, so a row has one key in every scan."""
     path = work_dir(spark, "corpus-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    return spark.read.parquet(path).select("doc", F.col("doc.text").alias("text"), "row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest
     id, or any one if no document of the group has an id."""
     rows = with_row_keys(spark, docs)
-    ranked = rows.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row")))
-    groups = near_duplicates.near_duplicate_groups(ranked, "_rank", shingle_words=3, max_bits=2)
-    keep = groups.where("id.row = group.row").select(F.col("id.row").alias("_row"))
-    return rows.join(keep, "_row", "left_semi").select(*docs.columns)
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    groups = near_duplicates.near_duplicate_groups(rows.select(rank.alias("rank"), "text"), "rank", shingle_words=3, max_bits=2)
+    keep = groups.where("id.row = group.row").select(F.col("id.row").alias("row"))
+    return rows.join(keep, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     items = spark.read.parquet(table_path(folder, "benchmark"))
     rows = with_row_keys(spark, docs)
-    found = decontamination.contamination(rows, items, "_row").where(decontamination.is_contaminated())
-    return rows.join(found.select(F.col("id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    found = decontamination.contamination(rows.select("row", "text"), items, "row").where(decontamination.is_contaminated())
+    return rows.join(found.select(F.col("id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data."""
     changed = privacy.with_surrogates(docs, queries.SURROGATE_KEY)
+    if "n_chars" not in docs.columns:
+        return changed
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
