@@ -19,6 +19,7 @@ from squall.plans import (
     hourly,
     links,
     models,
+    name_dim,
     names,
     quality,
     spelling,
@@ -77,6 +78,7 @@ JOBS: dict[str, Job] = {
     "storm_energy_by_basin_year": storms.storm_energy_by_basin_year,
     "storm_energy_by_storm": storms.storm_energy_by_storm,
     # Birth-name analytics.
+    "name_dim": name_dim.name_dim,
     "birth_counts_merge": names.birth_counts_merge,
     "name_births_by_year": names.name_births_by_year,
     "name_rank_by_year": names.name_rank_by_year,
