@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from squall.functions import latitude_degrees, longitude_degrees, micros
 from squall.functions.storm import ONE_DECIMAL_LATITUDE, ONE_DECIMAL_LONGITUDE
-from squall.plans import sqltext as S
 from squall.plans.storms import FIXES_SQL, fixes_of
 
 
