@@ -4,6 +4,7 @@
     python -m squall warehouse --states S --name-lines N --storm-obs O --out ROOT [--format csv]
     python -m squall load --states S --name-lines N --storm-obs O --out ROOT
     python -m squall load --storm-obs O --out ROOT
+    python -m squall audit --warehouse ROOT [--format csv]
     python -m squall best-track --text PATH --out PATH
     python -m squall run JOB --inputs FOLDER --out PATH [--store FOLDER]
     python -m squall list
@@ -39,6 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--name-lines", help="only for the first load")
     load.add_argument("--storm-obs", required=True)
     load.add_argument("--out", required=True, help="root of the warehouse")
+    audit = sub.add_parser("audit", help="check a written warehouse for repeated keys and broken references")
+    audit.add_argument("--warehouse", required=True, help="root of the warehouse")
+    audit.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     track = sub.add_parser("best-track", help="read best-track text into flat observations")
     track.add_argument("--text", required=True)
     track.add_argument("--out", required=True)
@@ -81,6 +85,11 @@ def main(argv: list[str] | None = None) -> int:
         else:
             add_observations(spark, args.out, obs)
         return 0
+    if args.command == "audit":
+        from squall.plans.audit import audit_warehouse
+
+        audit_warehouse(spark, args.warehouse, fmt=args.format).show(50, truncate=False)
+        return 0
     if args.command == "best-track":
         from squall.plans.best_track import load_best_track
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from squall.plans import (
     approx,
     build,
+    controls,
     history,
     hourly,
     links,
@@ -22,6 +23,7 @@ from squall.plans import (
     name_dim,
     names,
     quality,
+    similarity,
     spelling,
     storms,
     warehouse,
@@ -92,6 +94,7 @@ JOBS: dict[str, Job] = {
     "distinct_names_by_state_year": names.distinct_names_by_state_year,
     "name_trend_slope": names.name_trend_slope,
     "name_state_spread": names.name_state_spread,
+    "state_naming_similarity": similarity.state_naming_similarity,
     # Storms and names together.
     "storm_name_births_around": links.storm_name_births_around,
     "storm_name_births_in_hit_states": links.storm_name_births_in_hit_states,
@@ -99,6 +102,7 @@ JOBS: dict[str, Job] = {
     "name_first_year_after_storm": links.name_first_year_after_storm,
     "name_births_after_landfall_by_state": links.name_births_after_landfall_by_state,
     "storm_name_spelling_variants": spelling.storm_name_spelling_variants,
+    "storm_name_controls": controls.storm_name_controls,
     "storm_names_without_births": links.storm_names_without_births,
     "storm_name_birth_totals": links.storm_name_birth_totals,
     # Approximate aggregates.

@@ -40,19 +40,23 @@ def births_of(spark: SparkSession, folder: str) -> DataFrame:
     return valid_births(parse_name_lines(read_name_lines(spark, table_path(folder, "name_lines"))))
 
 
-def build_birth_counts(births: DataFrame) -> DataFrame:
-    """One row per state, gender, year and name with its births, from lines that
-    carry ``file_name``.
+BIRTH_KEY = ["birth_state_code", "gender", "birth_year", "birth_name"]
 
-    Lines of one file that agree in all parsed fields are repeats, and one of them
-    counts.  The same line in another file is another batch and counts too.
-    """
-    key = ["birth_state_code", "gender", "birth_year", "birth_name"]
-    copies = births.groupBy("file_name", *key, "popularity").agg(F.count(F.lit(1)).alias("_copies"))
-    by_file = copies.groupBy("file_name", *key).agg(
+
+def build_file_counts(births: DataFrame) -> DataFrame:
+    """Births of each file per state, gender, year and name, from lines that carry
+    ``file_name``.  Lines of one file that agree in all parsed fields are repeats, and
+    one of them counts."""
+    copies = births.groupBy("file_name", *BIRTH_KEY, "popularity").agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy("file_name", *BIRTH_KEY).agg(
         _sum_births().alias("births"), F.count(F.lit(1)).alias("lines"), F.sum(F.col("_copies") - 1).alias("repeats")
     )
-    return by_file.groupBy(*key).agg(
+
+
+def build_birth_counts(births: DataFrame) -> DataFrame:
+    """One row per state, gender, year and name with its births in all files.  The
+    same line in another file is another batch and counts too."""
+    return build_file_counts(births).groupBy(*BIRTH_KEY).agg(
         F.sum("births").alias("births"),
         F.sum("lines").alias("lines"),
         F.sum("repeats").alias("repeats"),

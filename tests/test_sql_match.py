@@ -6,7 +6,19 @@ from __future__ import annotations
 
 import pytest
 
-from squall.plans import build, history, hourly, links, names, quality, spelling, storms, warehouse
+from squall.plans import (
+    build,
+    controls,
+    history,
+    hourly,
+    links,
+    names,
+    quality,
+    similarity,
+    spelling,
+    storms,
+    warehouse,
+)
 from squall.streaming import ingest, state
 from tests.conftest import sf_dir
 from tests.helpers import assert_same, duck
@@ -63,6 +75,8 @@ JOBS = {
     "distinct_names_by_state_year": (names.distinct_names_by_state_year, names.DISTINCT_NAMES_BY_STATE_YEAR_SQL),
     "name_trend_slope": (names.name_trend_slope, names.NAME_TREND_SLOPE_SQL),
     "name_state_spread": (names.name_state_spread, names.NAME_STATE_SPREAD_SQL),
+    "state_naming_similarity": (similarity.state_naming_similarity, similarity.STATE_NAMING_SIMILARITY_SQL),
+    "storm_name_controls": (controls.storm_name_controls, controls.STORM_NAME_CONTROLS_SQL),
     "storm_name_births_around": (links.storm_name_births_around, links.STORM_NAME_BIRTHS_AROUND_SQL),
     "storm_name_births_in_hit_states": (
         links.storm_name_births_in_hit_states,
