@@ -1,7 +1,9 @@
 """Licence notices in documents.
 
 A document carries a notice when some stretch of it holds at least
-``CONTAINMENT`` of the notice's five-word shingles.
+``CONTAINMENT`` of the notice's five-word shingles in the notice's order.  Licences of one
+family share most of their words; of those that claim the same stretch, the best
+match counts.  So a text can carry several licences of a family, each in its place.
 
 Texts are cut into overlapping windows, of one size for each size class of
 notices: a window spans twice the class and starts every half of that, so any
@@ -131,9 +133,36 @@ def bands(window: str) -> Column:
 
 
 def windows(own: str, size: int) -> Column:
-    """Stretches of twice ``size`` shingles, one from every ``size``-th on."""
+    """Stretches of twice ``size`` shingles, one from every ``size``-th on (``at``)."""
     starts = F.sequence(F.lit(1), F.size(own), F.lit(size))
-    return F.transform(starts, lambda at: F.struct(F.lit(size).alias("class"), F.slice(own, at, 2 * size).alias("window")))
+    return F.transform(
+        starts, lambda at: F.struct(F.lit(size).alias("class"), at.alias("at"), F.slice(own, at, 2 * size).alias("window"))
+    )
+
+
+def places(at: str, window: str, wanted: str) -> Column:
+    """Stretches of a window that hold enough of a notice: ``containment, start, end``.
+
+    A shingle's place in the text less its place in the notice is its shift.  Shingles
+    of one copy of the notice have nearly the same shift: it only changes where words
+    were added or left out, which may add up to a quarter of the notice."""
+    size = F.size(wanted)
+
+    def hit(shingle: Column, i: Column) -> Column:
+        nth = F.array_position(wanted, shingle)
+        return F.struct(nth.alias("nth"), (F.col(at) + i).alias("place"), (i - nth).alias("shift"))
+
+    def of(hits: Column) -> Column:
+        def stretch(shift: Column) -> Column:
+            near = F.filter(hits, lambda x: x["shift"].between(shift, shift + size / 4 + SHINGLE))
+            held = F.size(F.array_distinct(near["nth"])) / size
+            return F.struct(held.alias("containment"), F.array_min(near["place"]).alias("start"), F.array_max(near["place"]).alias("end"))
+
+        return F.transform(F.array_distinct(hits["shift"]), stretch)
+
+    hits = F.filter(F.transform(window, hit), lambda x: x["nth"] > 0)
+    # The hits are an array of their own here, so they are made only once.
+    return F.filter(F.flatten(F.transform(F.array(hits), of)), lambda x: x["containment"] >= CONTAINMENT)
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
@@ -175,16 +204,27 @@ def find_licenses(
     keyed = cut.select("*", F.posexplode(bands("window")).alias("band", "least"))
     known = table.select("*", F.posexplode(bands("wanted")).alias("band", "least"))
     share = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
+    kind = F.regexp_replace(F.substring_index("license", "-", 1), "^[AL]GPL$", "GPL")
     found = (
         keyed.join(F.broadcast(known), ["class", "band", "least"])
-        .select("id", "text_hash", "license", share.alias("containment"))
-        .where(F.col("containment") >= CONTAINMENT)
+        .where(share >= CONTAINMENT)
+        .select("id", "text_hash", "license", kind.alias("kind"), F.explode(places("at", "window", "wanted")).alias("found"))
+        .select("id", "text_hash", "license", "kind", "found.*")
+        .distinct()
+    )
+    # Stretches of a family that overlap are one place.
+    family = Window.partitionBy("id", "text_hash", "kind")
+    along = family.orderBy("start", "end", "license", "containment")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start") > reached, 1).otherwise(0)
+    placed = found.withColumn("begins", begins).withColumn(
+        "place", F.sum("begins").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    best = F.max("containment").over(Window.partitionBy("id", "text_hash", "kind", "place"))
+    return (
+        placed.withColumn("best", best)
+        .where("containment = best")
         .groupBy("id", "text_hash", "license")
         .agg(F.max("containment").alias("containment"))
+        .select("id", "license", "containment")
     )
-    # Versions of a licence differ in few words, and so do the GNU licences; the
-    # best match names the version.
-    kind = F.regexp_replace(F.substring_index("license", "-", 1), "^[AL]GPL$", "GPL")
-    family = Window.partitionBy("id", "text_hash", kind)
-    best = found.withColumn("best", F.max("containment").over(family))
-    return best.where("containment = best").select("id", "license", "containment")

@@ -216,6 +216,27 @@ def test_licenses_in_their_published_wording(spark):
     assert sorted((r["id"], r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(published)]
 
 
+def test_two_licenses_in_one_text(spark):
+    """Two notices give what each gives alone, of one family or not."""
+    notices = licenses.NOTICES
+    between = "\n\nother words stand between both of them\n\n"
+    pairs = [(i, (i * step + 1) % len(notices)) for step in (1, 2, 5, 11) for i in range(len(notices))]
+    texts = [text for _, text in notices] + [notices[i][1] + between + notices[j][1] for i, j in pairs]
+    got = defaultdict(set)
+    for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect():
+        got[r["id"]].add(r.license)
+    wrong = [(i, j) for k, (i, j) in enumerate(pairs, len(notices)) if got[k] != got[i] | got[j]]
+    assert wrong == []
+
+
+def test_shingles_of_two_licenses_do_not_make_a_third(spark):
+    headers = {name: text for name, text in licenses.NOTICES if text.startswith("is free software")}
+    edited = headers["LGPL-2.1"].replace("redistribute it and/or modify", "redistribute and modify")
+    rows = [(1, f"This program {headers['GPL-3.0']}\nThis library {edited}"), (2, f"It {edited}\nIt {headers['GPL-3.0']}")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["id"], r.license) for r in got) == [(k, name) for k in (1, 2) for name in ("GPL-3.0", "LGPL-2.1")]
+
+
 def test_licenses_wrapped_at_any_word(spark):
     wrapped = []
     for name, text in licenses.NOTICES:
