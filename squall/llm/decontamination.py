@@ -61,12 +61,13 @@ def contamination(
     in string order.
 
     Rows that share id and text give one result.  A null text has
-    no words.  The windows are broadcast up to ``BROADCAST_WINDOWS``; beyond,
-    words are joined with them by a shuffle and carry only their neighbours."""
+    no words.  The windows are broadcast if they and the items they name number up to
+    ``BROADCAST_WINDOWS``; beyond, words are joined with them by a shuffle and carry
+    only their neighbours."""
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), words(text_col).alias("words"))
     windows = item_windows(items, item_id_col, item_text_col, window).checkpoint()
-    small = windows.count() <= BROADCAST_WINDOWS
+    small = (windows.agg(F.sum(F.size("items") + 1)).first()[0] or 0) <= BROADCAST_WINDOWS
     side = F.broadcast if small else lambda df: df
 
     item_words = windows.select(F.explode("window_words").alias("word")).distinct()
@@ -82,7 +83,8 @@ def contamination(
     )
 
     # A last, empty word leads every text to a window of its own, so one pass
-    # also returns the texts without a match.
+    # also returns the texts without a match.  In a shuffle, all texts would meet at
+    # that word, so there they are added after it.
     end = docs.sparkSession.createDataFrame([([""], [], "", 0)], rarest.schema)
     ended = rows.withColumn("words", F.array_append("words", F.lit("")))
     around, shift = F.col("words"), F.lit(0)
@@ -94,11 +96,14 @@ def contamination(
     start, length = F.col("pos") - F.col("ahead"), F.size("window_words")
     place = F.when(F.col("word") != "", F.struct(start.alias("start"), (start + length).alias("end")))
     found = (
-        placed.join(side(rarest.union(end)), F.col("word") == F.col("prefix"))
+        placed.join(F.broadcast(rarest.union(end)) if small else rarest, F.col("word") == F.col("prefix"))
         .where((start >= 0) & (start + length <= F.col("size")))
         .where(F.slice("around", F.greatest(start - shift, F.lit(0)) + 1, length) == F.col("window_words"))
         .select("id", "text_hash", "size", place.alias("range"), "items")
     )
+    if not small:
+        nowhere = F.lit(None).cast(found.schema["range"].dataType)
+        found = found.union(ended.select("id", "text_hash", F.size("words"), nowhere, F.array().cast("array<string>")))
     covered = F.aggregate(
         F.array_sort("ranges"),
         F.struct(F.lit(0).alias("hit"), F.lit(0).alias("upto")),
