@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import join_small
+from squall.operators.sizing import dealt
 from squall.plans.names import BIRTH_KEY, build_file_counts
 from squall.sources import replace_table
 from squall.sources.releases import publish, released_table, releases, rows_digest
@@ -42,15 +43,17 @@ def deliver_birth_files(spark: SparkSession, root: str, births: DataFrame, files
     """
     delivered = (births if files is None else files).select("file_name").distinct()
     lines = births.select("file_name", *BIRTH_KEY, "popularity")
-    batch = f"{rows_digest(delivered)}/{rows_digest(lines)}"
     earlier = releases(spark, root)
-    if earlier and earlier[-1].batch == batch:
-        return
     number = len(earlier) + 1
     folder = f"load-{number}-{uuid.uuid4().hex}"
     load = F.lit(number).alias("load")
     names = replace_table(delivered.select("file_name", load), f"{root}/{folder}/deliveries")
+    lines = dealt(lines, "file_name", *BIRTH_KEY)
     new = replace_table(build_file_counts(lines).select("*", load), f"{root}/{folder}/file_counts")
+    # The counts tell a repeated delivery, so its lines are read and parsed just once.
+    batch = f"{rows_digest(names.drop('load'))}/{rows_digest(new.drop('load'))}"
+    if earlier and earlier[-1].batch == batch:
+        return
 
     def part(counts: DataFrame, sign: int) -> DataFrame:
         sums = [(F.lit(sign) * (F.lit(1) if c == "files" else F.col(c))).cast("long").alias(c) for c in _SUMS]
@@ -62,7 +65,7 @@ def deliver_birth_files(spark: SparkSession, root: str, births: DataFrame, files
         parts = parts.unionByName(part(_replaced_counts(spark, root, names.select("file_name")), -1)).unionByName(
             before.withColumn("births_before", F.col("births"))
         )
-    merged = parts.groupBy(*BIRTH_KEY).agg(
+    merged = dealt(parts, *BIRTH_KEY).groupBy(*BIRTH_KEY).agg(
         *[F.sum(c).alias(c) for c in _SUMS], F.max("births_before").alias("births_before")
     )
     merged = replace_table(merged, f"{root}/{folder}/merged")
