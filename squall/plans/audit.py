@@ -2,6 +2,10 @@
 
 Every check first counts the rows of each value, so a value that many rows share
 travels as one row, and only distinct values are compared between tables.
+
+Keys that are whole numbers travel in blocks of 64 neighbours: one row says which of
+them occur and how many rows have them.  Only the rows of blocks with a fault are then
+looked at one by one, so the check of a sound table shuffles a small part of it.
 """
 
 from __future__ import annotations
@@ -9,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from squall.operators import join_small
 from squall.sources import read_table
 
 # The key of each numbered table.
@@ -50,14 +56,57 @@ def _verdict(counted: DataFrame, fails, table: str, column: str, rule: str) -> D
     return totals.select(*labels, "checked", "failed")
 
 
+def _numbered(table: DataFrame, column: str) -> bool:
+    return isinstance(table.schema[column].dataType, T.IntegralType)
+
+
+def _bit(column: str) -> Column:
+    """The bit of a key in its block."""
+    place = F.col(column).cast("long").bitwiseAND(F.lit(63)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _blocks(table: DataFrame, column: str) -> DataFrame:
+    """``block, bits, rows``: which keys of each block occur, and in how many rows."""
+    block = F.shiftright(F.col(column).cast("long"), 6).alias("block")
+    return table.groupBy(block).agg(F.bit_or(_bit(column)).alias("bits"), F.count(F.lit(1)).alias("rows"))
+
+
+def _in_blocks(table: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
+    """Rows whose key is in one of ``blocks``, with the columns of these."""
+    keys = table.select(column)
+    return join_small(keys, blocks, F.shiftright(F.col(column).cast("long"), 6).eqNullSafe(F.col("block")))
+
+
+def _block_verdict(blocks: DataFrame, failed: DataFrame, table: str, column: str, rule: str) -> DataFrame:
+    """One row with the rows of all blocks and the sum of ``rows`` in ``failed``."""
+    zero = F.lit(0).cast("long")
+    checked = blocks.agg(F.coalesce(F.sum("rows"), zero).alias("checked"))
+    labels = [F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
+    both = checked.crossJoin(failed.agg(F.coalesce(F.sum("rows"), zero).alias("failed")))
+    return both.select(*labels, "checked", "failed")
+
+
 def check_unique(table: DataFrame, name: str, column: str) -> DataFrame:
     """Rows whose key is null or stands in more than one row."""
+    if _numbered(table, column):
+        blocks = _blocks(table, column)
+        faulty = blocks.where(F.col("block").isNull() | (F.col("rows") > F.bit_count("bits"))).select("block")
+        counted = _rows_by_value(_in_blocks(table, column, faulty), column)
+        return _block_verdict(blocks, counted.where("value IS NULL OR rows > 1"), name, column, "unique")
     return _verdict(_rows_by_value(table, column), F.col("value").isNull() | (F.col("rows") > 1), name, column, "unique")
 
 
 def check_reference(table: DataFrame, name: str, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """Rows whose value is missing from the table it refers to.  Null and empty
     values refer to nothing and aren't checked."""
+    if _numbered(table, column) and _numbered(target, target_column):
+        blocks = _blocks(table.where(F.col(column).isNotNull()), column)
+        known = _blocks(target.where(F.col(target_column).isNotNull()), target_column).select("block", F.col("bits").alias("known"))
+        lost = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
+        faulty = blocks.join(known, "block", "left").select("block", lost.alias("lost")).where("lost != 0")
+        failed = _in_blocks(table, column, faulty).where(F.col("lost").bitwiseAND(_bit(column)) != 0)
+        return _block_verdict(blocks, failed.select(F.lit(1).alias("rows")), name, column, "reference")
     counted = _rows_by_value(table.where(F.col(column).cast("string") != ""), column)
     known = target.select(F.col(target_column).alias("value")).distinct().withColumn("known", F.lit(True))
     return _verdict(counted.join(known, "value", "left"), F.col("known").isNull(), name, column, "reference")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from squall.plans.audit import KEYS, audit_tables, audit_warehouse
+from squall.plans import audit
+from squall.plans.audit import KEYS, audit_tables, audit_warehouse, check_reference, check_unique
 from squall.plans.build import build_warehouse
 from squall.sources import table_path
 from tests.helpers import rows_of_spark
@@ -40,6 +41,22 @@ def test_repeated_keys_and_lost_references(spark):
     ]
 
 
+def test_only_faulty_blocks_are_compared_by_key(spark, monkeypatch):
+    compared, in_blocks = [], audit._in_blocks
+
+    def watched(*args):
+        compared.append(in_blocks(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(audit, "_in_blocks", watched)
+    keys = spark.range(-100, 900).withColumnRenamed("id", "k")
+    twice = keys.unionAll(keys.where("k IN (-65, 70, 71)"))
+    assert check_unique(twice, "t", "k").first()[3:] == (1003, 6)
+    assert check_reference(twice, "t", "k", keys.where("k NOT IN (-1, 70)"), "k").first()[3:] == (1003, 3)
+    assert check_unique(keys, "t", "k").first()[3:] == (1000, 0)
+    assert [rows.count() for rows in compared] == [36 + 1 + 64 + 2, 64 + 64 + 2, 0]
+
+
 def test_a_built_warehouse_has_whole_keys(spark, sf0001, tmp_path):
     paths = [table_path(sf0001, name) for name in ("states", "name_lines", "storm_obs")]
     build_warehouse(spark, *paths, str(tmp_path))
