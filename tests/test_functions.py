@@ -29,6 +29,11 @@ def test_whole_number(spark):
     assert got == [12, 12, 7, -3, 4, None, None, None, None, None, None, None, None]
 
 
+def test_whole_number_in_other_spellings(spark):
+    got = one_col(spark, ["007", "-0", "+0", "5 ", "\t5", "2147483647", "2147483648", "-2147483648", ".5", "1e3", "٣"], whole_number)
+    assert got == [7, 0, 0, None, None, 2147483647, None, -2147483648, None, None, None]
+
+
 def test_strip_spaces_keeps_other_whitespace(spark):
     got = one_col(spark, ["  a b  ", " x ", "\tx", ""], strip_spaces)
     assert got == ["a b", " x", "\tx", ""]
