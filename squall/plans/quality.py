@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from squall.functions import blank_to_null, strip_spaces, wind_knots
 from squall.functions.storm import DATE_PATTERN, ONE_DECIMAL_LATITUDE, ONE_DECIMAL_LONGITUDE, TIME_PATTERN
 from squall.operators import join_small
+from squall.operators.sizing import dealt
 from squall.plans import sqltext as S
 from squall.plans.warehouse import PARSED_NAME_LINES_SQL, parse_name_lines
 from squall.sources import (
@@ -104,7 +105,7 @@ def build_name_file_report(lines: DataFrame) -> DataFrame:
     collapse map-side), so each distinct line is parsed once and the file
     totals are weighted sums over those counts.
     """
-    counted = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    counted = dealt(lines.select("file_name", "value"), "file_name", "value").groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     parsed = parse_name_lines(counted, keep=("file_name", "_n"))
     bad = (
         F.col("birth_year").isNull()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squall.operators import sizing
+from squall.plans.quality import build_name_file_report
 from squall.plans.redelivery import birth_counts, deliver_birth_files
 
 
@@ -24,6 +25,11 @@ def dealt_to(monkeypatch):
     return asked
 
 
+def name_lines(spark, files=2):
+    rows = [(f"{i % files}.txt", f"AA,F,{2000 + i % 5},n{i // 2 % 60},{i % 3}", i) for i in range(240)]
+    return spark.createDataFrame(rows, "file_name string, value string, line_id long").coalesce(1)
+
+
 def test_equal_keys_share_a_task(spark, small_tasks):
     rows = spark.range(400).select((F.col("id") % 200).alias("k"))
     dealt = sizing.dealt(rows, "k").select("k", F.spark_partition_id().alias("task"))
@@ -33,6 +39,15 @@ def test_equal_keys_share_a_task(spark, small_tasks):
     assert sizing.dealt(rows.limit(20), "k").count() == 20
 
 
+def test_file_report_of_many_lines(spark, dealt_to, small_tasks):
+    lines = name_lines(spark)
+    got = {r.file_name: (r.line_count, r.repeated_lines, r.births) for r in build_name_file_report(lines).collect()}
+    distinct = {f: {v for name, v, _ in lines.collect() if name == f} for f in ("0.txt", "1.txt")}
+    assert {f: (n, repeated) for f, (n, repeated, _) in got.items()} == {f: (120, 120 - len(v)) for f, v in distinct.items()}
+    assert sum(births for *_, births in got.values()) == 240
+    assert dealt_to == [24]
+
+
 def test_a_large_delivery_is_dealt_by_size(spark, dealt_to, small_tasks, tmp_path):
     schema = "file_name string, birth_state_code string, gender string, birth_year int, birth_name string, popularity int"
     births = spark.createDataFrame([(f"{i % 2}", "AA", "F", 2000, f"n{i % 50}", 1) for i in range(200)], schema)
