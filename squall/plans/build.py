@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.operators import wind_scale_ref
+from squall.operators.sizing import tasks_for
 from squall.plans import warehouse as W
 from squall.plans.warehouse import (
     BABY_NAMES_COLUMNS,
@@ -127,12 +128,16 @@ def export_by_year(baby_names: DataFrame, path: str) -> DataFrame:
     """Write the birth-name fact split into folders by ``birth_year`` and
     read it back.  A NULL year gets its own folder and reads back as NULL.
 
-    The fact comes out of ``dense_key`` range-partitioned with the year
-    leading the order, so each task holds a contiguous run of years and
-    writes few files, and no year is funnelled through one task.
+    The year leads the order of the fact's key.  A task that writes a range of
+    keys therefore has a contiguous run of years and writes few files, and no
+    year is funnelled through one task.  A large fact is dealt to such ranges, as
+    one scan task would have to sort very many rows by year.
     """
-    schema = baby_names.select(*BABY_NAMES_COLUMNS).schema
-    write_table(baby_names.select(*BABY_NAMES_COLUMNS), path, partition_by=["birth_year"])
+    rows = baby_names.select(*BABY_NAMES_COLUMNS)
+    schema = rows.schema
+    tasks = tasks_for(rows.count())
+    ranges = rows.repartitionByRange(tasks, "baby_name_id") if tasks else rows
+    write_table(ranges, path, partition_by=["birth_year"])
     return (
         baby_names.sparkSession.read.schema(schema)
         .parquet(path)

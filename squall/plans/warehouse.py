@@ -26,6 +26,7 @@ from squall.functions import (
     whole_number,
 )
 from squall.operators import dense_key, join_small, key_lookup, total_before
+from squall.operators.sizing import tasks_for
 from squall.plans import sqltext as S
 from squall.sources import (
     STORM_TEXT_COLUMNS,
@@ -138,9 +139,9 @@ def build_baby_names_fact(lines: DataFrame) -> DataFrame:
     """One typed row per raw line (empty, short and repeated lines too),
     keyed 0..n-1 by year, name, count, state and gender, NULLs first."""
     parsed = parse_name_lines(lines, keep=("line_id",))
-    return dense_key(parsed, "baby_name_id", BABY_NAMES_ORDER, tiebreak="line_id").select(
-        *BABY_NAMES_COLUMNS
-    )
+    tasks = tasks_for(lines.count())
+    keyed = dense_key(parsed, "baby_name_id", BABY_NAMES_ORDER, tiebreak="line_id", num_partitions=tasks)
+    return keyed.select(*BABY_NAMES_COLUMNS)
 
 
 def clean_storm_obs(obs: DataFrame) -> DataFrame:

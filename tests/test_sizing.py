@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from squall.operators import sizing
+from squall.plans.build import export_by_year
 from squall.plans.quality import build_name_file_report
 from squall.plans.redelivery import birth_counts, deliver_birth_files
+from squall.plans.warehouse import BABY_NAMES_COLUMNS, build_baby_names_fact
 
 
 @pytest.fixture
@@ -48,6 +50,14 @@ def test_file_report_of_many_lines(spark, dealt_to, small_tasks):
     assert dealt_to == [24]
 
 
+def test_year_export_is_written_in_ranges_of_keys(spark, small_tasks, tmp_path):
+    fact = build_baby_names_fact(name_lines(spark)).coalesce(1)
+    read = export_by_year(fact, str(tmp_path))
+    assert sorted(rows_of_spark(read)) == sorted(rows_of_spark(fact.select(*BABY_NAMES_COLUMNS)))
+    largest = read.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 40
+
+
 def test_a_large_delivery_is_dealt_by_size(spark, dealt_to, small_tasks, tmp_path):
     schema = "file_name string, birth_state_code string, gender string, birth_year int, birth_name string, popularity int"
     births = spark.createDataFrame([(f"{i % 2}", "AA", "F", 2000, f"n{i % 50}", 1) for i in range(200)], schema)
