@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.functions import blank_to_null
+from squall.operators.sizing import dealt
 from squall.sources import (
     STORM_TEXT_COLUMNS,
     read_name_lines,
@@ -27,16 +28,22 @@ from squall.sources import (
 )
 
 
+# Parts in which the rows of one value are counted.
+SHARES = 64
+
+
 def column_report(table: DataFrame, name: str) -> DataFrame:
     """One row per column of ``table``: its rows, those with a value, the distinct
     values, and the characters in all values (null for columns that aren't text).
 
-    Equal values are counted together before anything is shuffled, so a value that
-    most rows share costs no more than any other.
+    A value that most rows share is counted in several shares, which are then added up.
     """
     kinds = [(x.name, isinstance(x.dataType, T.StringType)) for x in table.schema]
     cell = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c, _ in kinds]))
-    counted = table.select(cell.alias("cell")).groupBy("cell.c", "cell.v").agg(F.count(F.lit(1)).alias("n"))
+    share = (F.monotonically_increasing_id() % SHARES).alias("share")
+    cells = table.select(cell.alias("cell"), share).select("cell.c", "cell.v", "share")
+    shares = dealt(cells, "c", "v", "share").groupBy("c", "v", "share").agg(F.count(F.lit(1)).alias("n"))
+    counted = shares.groupBy("c", "v").agg(F.sum("n").alias("n"))
     found = counted.groupBy("c").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).alias("filled"),

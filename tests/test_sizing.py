@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from squall.operators import sizing
 from squall.plans.build import export_by_year
+from squall.plans.landing import column_report
 from squall.plans.quality import build_name_file_report
 from squall.plans.redelivery import birth_counts, deliver_birth_files
 from squall.plans.warehouse import BABY_NAMES_COLUMNS, build_baby_names_fact
+from tests.helpers import rows_of_spark
 
 
 @pytest.fixture
@@ -50,6 +52,14 @@ def test_file_report_of_many_lines(spark, dealt_to, small_tasks):
     assert dealt_to == [24]
 
 
+def test_column_report_of_many_rows(spark, dealt_to, small_tasks):
+    table = spark.createDataFrame([("all", str(i % 70) if i % 4 else None) for i in range(280)], "same string, own string")
+    got = sorted(rows_of_spark(column_report(table, "t")))
+    own = [str(i % 70) for i in range(280) if i % 4]
+    assert got == [("t", "own", 280, 210, len(set(own)), sum(map(len, own))), ("t", "same", 280, 280, 1, 840)]
+    assert dealt_to == [56]
+
+
 def test_year_export_is_written_in_ranges_of_keys(spark, small_tasks, tmp_path):
     fact = build_baby_names_fact(name_lines(spark)).coalesce(1)
     read = export_by_year(fact, str(tmp_path))
