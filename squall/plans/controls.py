@@ -56,7 +56,9 @@ def build_storm_name_controls(summary: DataFrame, national: DataFrame) -> DataFr
     first, last = national.agg(F.min("birth_year"), F.max("birth_year")).first()
     named = summary.where(F.col("storm_name").isNotNull()).select("storm_id", "storm_name", season("storm_id").alias("season"))
     storms = named.where(F.col("season").between(F.lit(first) + YEARS, F.lit(last) - YEARS))
+    # Five steps below read these sums, so they are stored.
     around = births_around(national, storms.select("season").distinct())
+    around = replace_table(around, f"{work_dir(national.sparkSession, 'births-around')}/births_around")
 
     asked = storms.select("season", F.col("storm_name").alias("name")).distinct()
     own = join_small(around, asked, ["season", "name"])
