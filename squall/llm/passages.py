@@ -62,17 +62,22 @@ class Kind(Protocol):
     def index(self, symbols: np.ndarray, order: np.ndarray) -> Index: ...
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length`` hashes in a row."""
+    size, gram = 1, hashes
+    while size < length:
+        ahead = min(size, length - size)
+        gram = gram[:-ahead] * _K1 + (gram[ahead:] ^ (gram[ahead:] >> np.uint64(31))) * _K2
+        size += ahead
+    return gram ^ (gram >> np.uint64(32))
+
+
 def anchored(hashes: np.ndarray, first: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first unit and number of windows of each passage."""
     n = len(hashes) - window + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    size, gram = 1, hashes
-    while size < anchor:
-        gram = gram[:-size] * _K1 + (gram[size:] ^ (gram[size:] >> np.uint64(31))) * _K2
-        size *= 2
-    gram = gram ^ (gram >> np.uint64(32))
-    width, span, least = window - anchor + 1, 1, gram
+    width, span, least = window - anchor + 1, 1, run_hashes(hashes, anchor)
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -102,7 +107,7 @@ class Block:
         self.kind, self.units = kind, kind.units(flat, offsets)
         first = self.units.first
         found = []
-        for i, j in slices(first, 1 << 18):
+        for i, j in slices(first, 1 << 16):
             own = Words(self.units.flat, self.units.start[first[i] : first[j]], self.units.end[first[i] : first[j]], first[i : j + 1] - first[i])
             anchor, start, count = anchored(kind.hashes(own), own.first, kind.window, kind.anchor)
             found.append((anchor, start + first[i], count))
@@ -200,6 +205,26 @@ def sorted_windows(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
     return sort(window - size) if size < window else sort(0)
 
 
+def with_shared_windows(units: Words, kind: Kind) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have a window that occurs again, and the number of windows
+    of each text.  A chance match of hashes may add a text but never drops one."""
+    windows = np.maximum(units.counts() - kind.window + 1, 0)
+    total = int(windows.sum())
+    found = np.zeros(len(windows), bool)
+    if total:
+        # One sort of the upper bits of the hash with the window's number below them.
+        bits = np.uint64(total.bit_length())
+        key = run_hashes(kind.hashes(units), kind.window)[ranges(units.first[:-1], windows)]
+        key = (key >> bits << bits) | np.arange(total, dtype=np.uint64)
+        key.sort()
+        again = key[1:] >> bits == key[:-1] >> bits
+        nth = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        text = np.repeat(np.arange(len(windows)), windows)
+        found[text[nth[1:][again]]] = True
+        found[text[nth[:-1][again]]] = True
+    return found, windows
+
+
 def earlier_windows(
     flat: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, owner: np.ndarray, kind: Kind
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +233,9 @@ def earlier_windows(
 
     Only distinct passages are looked at.  Equal windows have equal anchors, so a
     passage that is the only one of its anchor has no window in common with others, and
-    its smallest owner answers for all of it.  The others are indexed and searched."""
+    its smallest owner answers for all of it.  So does that of a passage whose windows
+    all have hashes of their own.  In a large corpus most passages with a common anchor
+    are of this kind.  The others are indexed and searched."""
     text = xxh64(flat, offsets[:-1], offsets[1:], 1)
     order = np.lexsort((owner, text))
     new = np.append(True, text[order][1:] != text[order][:-1])[: len(order)]
@@ -216,17 +243,18 @@ def earlier_windows(
     member[order] = np.cumsum(new) - 1
     some = order[new]
     _, nth, passages = np.unique(anchor[some], return_inverse=True, return_counts=True)
-    alone = passages[nth] == 1
+    searched = passages[nth] > 1
 
     def cut(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = np.diff(offsets)[which]
         return flat[ranges(offsets[:-1][which], size)], np.append(0, np.cumsum(size))
 
     windows = np.zeros(len(some), np.int64)
-    windows[alone] = np.maximum(kind.units(*cut(some[alone])).counts() - kind.window + 1, 0)
-    least, windows[~alone] = smallest_owners(*cut(some[~alone]), owner[some[~alone]], kind)
+    windows[~searched] = np.maximum(kind.units(*cut(some[~searched])).counts() - kind.window + 1, 0)
+    left = np.flatnonzero(searched)
+    searched[left], windows[left] = with_shared_windows(kind.units(*cut(some[left])), kind)
     smallest = np.repeat(owner[some], windows)
-    smallest[np.repeat(~alone, windows)] = least
+    smallest[np.repeat(searched, windows)], _ = smallest_owners(*cut(some[searched]), owner[some[searched]], kind)
     begin = np.cumsum(windows) - windows
     count = windows[member]
     return smallest[ranges(begin[member], count)] < np.repeat(owner, count), count
@@ -237,9 +265,9 @@ def smallest_owners(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, ki
 
     Passages are laid end to end in the order of their owners and indexed.
     All of them are then streamed through the index from right to left at
-    once: each keeps the range of rows that start with its last symbols, up to
-    a window.  Equal windows stand in the order of their owners, so the first
-    row of the range names the smallest."""
+    once: each keeps the first row that starts with its last symbols, up to a
+    window.  There is such a row, as the passage itself is in the index.  Equal
+    windows stand in the order of their owners, so it names the smallest."""
     symbols, first = kind.symbols(flat, offsets)
     length = np.diff(first)
     order = np.argsort(owner, kind="stable")
@@ -249,7 +277,7 @@ def smallest_owners(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, ki
     rows, new = sorted_windows(text, kind.window)
     index = kind.index(text, rows)
     opens = np.flatnonzero(new)
-    group_of, closes = (np.cumsum(new) - 1).astype(np.int32), np.append(opens[1:], len(text))
+    group_of = (np.cumsum(new) - 1).astype(np.int32)
     least = owner[order][np.searchsorted(begin, rows[opens], side="right") - 1]
 
     windows = np.maximum(length - kind.window + 1, 0)
@@ -258,14 +286,14 @@ def smallest_owners(flat: np.ndarray, offsets: np.ndarray, owner: np.ndarray, ki
     by_length = np.argsort(-length, kind="stable")
     last, ordered = first[1:][by_length] - 1, length[by_length]
     place = (np.cumsum(windows) - windows)[by_length] + ordered - 1
-    low, high = np.zeros(len(length), np.int64), np.full(len(length), len(text))
+    row = np.zeros(len(length), np.int64)
     for done in range(int(length.max(initial=0))):
         active = int(np.searchsorted(-ordered, -done, side="left"))
         symbol = symbols[last[:active] - done] + 1
-        low, high = index.step(symbol, low[:active]), index.step(symbol, high[:active])
+        row = index.step(symbol, row[:active])
         if done + 1 >= kind.window:
-            group = group_of[low]
-            low, high = opens[group], closes[group]
+            group = group_of[row]
+            row = opens[group]
             result[place[:active] - done] = least[group]
     return result, windows
 

@@ -9,6 +9,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -103,6 +104,24 @@ def test_repeats_without_rows_or_ids(spark):
     assert sorted((r["id"] or 0, r.n_removed) for r in got) == [(0, 60), (0, 60), (5, 0), (5, 0)]
 
 
+@pytest.mark.parametrize("kind", [repeated_bytes.ByteStrings(50), repeated_words.WordSequences(13)])
+def test_only_partswith_a_shared_window_are_indexed(kind, monkeypatch):
+    # All passages hold the same short phrase; only the first two share a whole window.
+    rng = random.Random(4)
+    around = [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(61)]
+    shared = around[0] + " phrase in all of them " + around[0]
+    parts = [shared, "x " + shared] + [f"{a[:16]} phrase in all of them {a[:16]}" for a in around[1:]]
+    data = [p.encode() for p in parts]
+    indexed = []
+    search = passages.smallest_owners
+    monkeypatch.setattr(passages, "smallest_owners", lambda *a: indexed.append(len(a[2])) or search(*a))
+    flat, offsets = np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
+    owner = np.arange(len(data), 0, -1)
+    found, windows = passages.earlier_windows(flat, offsets, np.zeros(len(data), np.uint32), owner, kind)
+    assert indexed == [2] and windows[0] > 0 and windows[2:].all()
+    assert found[: windows[0]].all() and not found[windows[0] :].any()
+
+
 def test_near_duplicates(docs, texts):
     prints = []
     for t in texts:
