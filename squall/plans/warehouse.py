@@ -236,7 +236,9 @@ def build_storm_baby_names_fact(baby_names: DataFrame, metadata: DataFrame) -> D
     The pairs far outnumber the rows on either side, so their keys are known
     before they exist: a birth row has as many pairs as its name has metadata
     rows, and its first key is the number of pairs of all birth rows before
-    it.  Pairs are made in the last join and never sorted or shuffled.
+    it.  Pairs are made in the last join and never sorted or shuffled.  Birth rows
+    that have pairs are usually few.  They are kept in a work folder, so that all
+    birth rows are read only once to find them.
     """
     in_name = Window.partitionBy("storm_name").orderBy("storm_meta_id")
     meta = metadata.where(F.col("storm_name").isNotNull()).select(
@@ -250,6 +252,7 @@ def build_storm_baby_names_fact(baby_names: DataFrame, metadata: DataFrame) -> D
     )
     pairs = meta.groupBy(F.col("storm_name").alias("_name")).agg(F.count(F.lit(1)).alias("_pairs"))
     births = join_small(baby_names, pairs, F.col("birth_name") == F.col("_name")).drop("_name")
+    births = replace_table(births, work_dir(births.sparkSession, "births-with-pairs"))
     births = total_before(births, "_pairs", "baby_name_id", "_first")
     return (
         join_small(births, meta, F.col("birth_name") == F.col("storm_name"))
